@@ -108,9 +108,7 @@ def folder_reconciliation(catalog: DataFrame, listing: DataFrame, suffix: str =
         .when(F.col("_other").isNotNull(), F.lit("other_suffix"))
         .otherwise(F.lit("unlisted"))
     )
-    file_name = F.when(hidden | (p == F.lit(CATALOG_FILE + suffix)), F.lit(None).cast("string")).otherwise(
-        F.coalesce("_listed", "_other")
-    )
+    file_name = F.when(status.isin("listed", "other_suffix"), F.coalesce("_listed", "_other"))
     stored = matched.select("path", file_name.alias("file_name"), status.alias("status"))
     present_paths = paths.select(F.col("path").alias("_key"))
     missing = (

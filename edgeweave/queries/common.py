@@ -41,12 +41,13 @@ files AS (
 )"""
 
 
-# CTEs ``files``, ``judged`` (every line of a present catalog file with its
-# verdict) and ``records`` (the job's output rows), for suffix '.gz', all files.
-JUDGED_LINES_SQL = (
-    "WITH"
-    + file_status_sql()
-    + r""",
+def judged_lines_sql(suffix: str = SUFFIX) -> str:
+    """CTEs ``files``, ``judged`` (every line of a present catalog file with its
+    verdict) and ``records`` (the job's output rows), for all catalog files."""
+    return (
+        "WITH"
+        + file_status_sql(suffix)
+        + r""",
 judged AS (
   SELECT f.file_name, f.line_no, f.status, i.gene_a, i.gene_b, i.weight, trim(i.weight, ' ') AS t,
          f.network_group_name, f.network_name, f.source, f.pubmed_id,
@@ -70,4 +71,7 @@ records AS (
   FROM judged WHERE reason IS NULL
 )
 """
-)
+    )
+
+
+JUDGED_LINES_SQL = judged_lines_sql(SUFFIX)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from edgeweave import schemas
 from edgeweave.functions import rules
 from edgeweave.operators.ordering import positions
-from edgeweave.session import bounded
+from edgeweave.session import BROADCAST_ROW_LIMIT, bounded
 
 CATALOG_FILE = "networks.txt"
 
@@ -45,13 +45,25 @@ def catalog_problems(catalog: DataFrame) -> DataFrame:
     )
 
 
-def check_catalog(catalog: DataFrame) -> DataFrame:
-    """Return the catalog unchanged, or raise if any file name is unusable."""
-    bad = catalog_problems(catalog).limit(5).collect()
-    if bad:
+def check_catalog(catalog: DataFrame) -> int:
+    """Raise if any catalog file name is unusable; return the catalog's row count.
+
+    One aggregation over the catalog decides; the problem rows are only
+    listed when there is something to report.
+    """
+    name = F.col("file_name")
+    unusable = name.isNull() | (F.length(name) == 0) | name.contains("/") | name.startswith("_") | name.startswith(".")
+    summary = catalog.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(name).alias("names"),
+        F.count(F.when(unusable, 1)).alias("unusable"),
+        F.count(name).alias("named"),
+    ).collect()[0]
+    if summary.unusable or summary.names != summary.named:
+        bad = catalog_problems(catalog).limit(5).collect()
         shown = ", ".join(f"line {r.line_no}: {r.problem} {r.file_name!r}" for r in bad)
         raise CatalogError(f"catalog file names are not a usable key ({shown})")
-    return catalog
+    return summary.rows
 
 
 def manifest_positions(catalog: DataFrame) -> DataFrame:
@@ -73,17 +85,22 @@ def first_files(catalog: DataFrame, max_files: int) -> DataFrame:
     return catalog.orderBy(F.col("line_no").asc_nulls_last()).limit(int(max_files))
 
 
-def file_status(selected: DataFrame, listing: DataFrame, suffix: str = ".gz") -> DataFrame:
+def file_status(selected: DataFrame, listing: DataFrame, suffix: str = ".gz", rows: int | None = None) -> DataFrame:
     """Each selected catalog row with its stored path, presence and header status.
 
-    Adds path (file_name + suffix), present, header_line and status
-    ('missing', 'no_header', 'bad_header' or 'ok').
+    Adds path (file_name + suffix), present, header_line, modified_at and
+    status ('missing', 'no_header', 'bad_header' or 'ok'). ``rows`` bounds the
+    number of selected rows when it is known. The listing is streamed past
+    the (broadcast) selection, and the few matching listing rows are joined
+    back, so neither side needs a separate size check when ``rows`` is given.
     """
-    stored = listing.select(
-        F.col("path").alias("_stored"), F.col("header_line"), F.col("modified_at"), F.lit(True).alias("present")
-    )
     with_path = selected.withColumn("path", F.concat(F.col("file_name"), F.lit(suffix)))
-    joined = with_path.join(bounded(stored), with_path["path"] == stored["_stored"], "left").drop("_stored")
+    n = rows if rows is not None else with_path.limit(BROADCAST_ROW_LIMIT + 1).count()
+    keys = with_path.select(F.col("path").alias("_stored"))
+    stored = listing.select(F.col("path").alias("_stored"), "header_line", "modified_at").join(
+        bounded(keys, rows=n), "_stored"
+    ).withColumn("present", F.lit(True))
+    joined = with_path.join(bounded(stored, rows=n), with_path["path"] == stored["_stored"], "left").drop("_stored")
     present = F.coalesce(F.col("present"), F.lit(False))
     return joined.withColumn("present", present).withColumn("status", rules.header_status("header_line", present))
 

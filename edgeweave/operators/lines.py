@@ -8,13 +8,15 @@ most one row per catalog network, broadcast after a size check. The plan is
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeweave import schemas
 from edgeweave.functions import rules
 from edgeweave.operators.catalog import check_catalog, file_status, first_files
-from edgeweave.session import BROADCAST_ROW_LIMIT, bounded
+from edgeweave.session import bounded
 from edgeweave.sources.tables import Inputs
 
 # Selected paths up to this many are also pushed into the scan as a filter,
@@ -26,10 +28,26 @@ class MissingFileError(FileNotFoundError):
     """A file the catalog selects is not stored in the folder."""
 
 
-def selected_files(inputs: Inputs, suffix: str = ".gz", max_files: int = 0, check: bool = True) -> DataFrame:
-    """The catalog rows a run selects, with path, presence and header status."""
-    catalog = check_catalog(inputs.catalog) if check else inputs.catalog
-    return file_status(first_files(catalog, max_files), inputs.listing, suffix)
+@dataclass(frozen=True)
+class Selection:
+    """The catalog rows a run selects (with path, presence and header status)
+    and an upper bound on their number, known from checking the catalog."""
+
+    files: DataFrame
+    rows: int
+
+
+def selected_files(inputs: Inputs, suffix: str = ".gz", max_files: int = 0) -> Selection:
+    """The catalog rows a run selects, with path, presence and header status.
+
+    Checks the catalog first; its row count bounds every table derived from
+    the selection, so they are broadcast without further counting.
+    """
+    rows = check_catalog(inputs.catalog)
+    if max_files:
+        rows = min(rows, max_files)
+    files = file_status(first_files(inputs.catalog, max_files), inputs.listing, suffix, rows=rows)
+    return Selection(files, rows)
 
 
 def _restrict_scan(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -40,16 +58,16 @@ def _restrict_scan(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.where(F.col("path").isin(paths))
 
 
-def judged_lines(inputs: Inputs, files: DataFrame) -> DataFrame:
+def judged_lines(inputs: Inputs, selection: Selection) -> DataFrame:
     """Every line of a present selected file, with its verdict.
 
     Columns: path, file_name, gene_a, gene_b, weight (raw text), weight_value
     (double), status of the file, reason (null for a good line, else
     'bad_header', 'missing_cell' or 'bad_weight') and the provenance columns.
     """
-    present = files.where("present").select("path", "file_name", "line_no", "status", *schemas.PROVENANCE)
+    present = selection.files.where("present").select("path", "file_name", "line_no", "status", *schemas.PROVENANCE)
     lines = _restrict_scan(inputs.lines, present)
-    joined = lines.join(bounded(present, BROADCAST_ROW_LIMIT), "path")
+    joined = lines.join(bounded(present, rows=selection.rows), "path")
     reason = F.when(F.col("status") != F.lit("ok"), F.lit("bad_header")).otherwise(
         rules.line_problem("gene_a", "gene_b", "weight")
     )
@@ -83,8 +101,7 @@ def quarantined(judged: DataFrame) -> DataFrame:
 
 def enriched_edges(inputs: Inputs, suffix: str = ".gz", max_files: int = 0) -> DataFrame:
     """The job's records: one per good line of a valid selected file."""
-    files = selected_files(inputs, suffix, max_files)
-    return good_edges(judged_lines(inputs, files))
+    return good_edges(judged_lines(inputs, selected_files(inputs, suffix, max_files)))
 
 
 def missing_files(files: DataFrame) -> DataFrame:

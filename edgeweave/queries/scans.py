@@ -36,7 +36,9 @@ def edge_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog with its line order, after checking its file names."""
-    return cat.check_catalog(inputs_of(spark, folder).catalog)
+    catalog = inputs_of(spark, folder).catalog
+    cat.check_catalog(catalog)
+    return catalog
 
 
 def compressed_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,12 +44,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
     """Broadcast a dimension table only after checking its size.
 
-    The count runs over a small table (a catalog or a listing). When it is
-    over the limit the table is returned unhinted and Spark plans a shuffle
-    join, with AQE free to split skewed partitions.
+    ``rows`` is an upper bound already known (for example, the catalog's row
+    count for a subset of the catalog); otherwise a count runs over the small
+    table. When it is over the limit the table is returned unhinted and Spark
+    plans a shuffle join, with AQE free to split skewed partitions.
     """
-    n = df.limit(limit + 1).count()
+    n = rows if rows is not None else df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df

@@ -309,8 +309,8 @@ def weighted_pagerank(
     directed = pairs.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), "w").unionByName(
         pairs.select(F.col("hi").alias("src"), F.col("lo").alias("dst"), "w")
     )
-    out_weight = directed.groupBy("src").agg(F.sum("w").alias("W"))
-    links = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("W")).alias("p")).checkpoint(eager=True)
+    out_weight = directed.groupBy("src").agg(F.sum("w").alias("w_out"))
+    links = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint(eager=True)
     nodes = links.select(F.col("src").alias("gene")).distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:

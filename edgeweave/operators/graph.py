@@ -295,7 +295,7 @@ def two_hop_neighbourhood(records: DataFrame, source: str) -> DataFrame:
 
 
 def weighted_pagerank(
-    records: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 500, rounds_per_check: int = 10
+    records: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 300, rounds_per_check: int = 10
 ) -> DataFrame:
     """Weighted PageRank on the combined network (pair weight = total weight).
 

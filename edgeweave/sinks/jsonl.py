@@ -15,19 +15,29 @@ from edgeweave import schemas
 # The job's default ceiling on output part files.
 DEFAULT_MAX_OUTPUT_FILES = 128
 
+# Above this many input partitions per allowed file, merging partitions would
+# starve the scan of tasks, so the records are repartitioned instead.
+COALESCE_FACTOR = 8
+
 
 def cap_partitions(df: DataFrame, max_files: int | None) -> DataFrame:
     """Merge partitions so that a write makes at most ``max_files`` part files.
 
-    ``coalesce`` is narrow (no shuffle), so the scan and join before it run
-    in at most ``max_files`` tasks. A cap at or above the partition count
-    changes nothing; ``None`` means no cap.
+    ``coalesce`` is narrow (no shuffle) but runs the scan and join before it
+    in at most ``max_files`` tasks. That is cheap when the input has a few
+    times as many partitions as the cap. Far above that, as on a large
+    cluster, the plan instead keeps the wide scan and repartitions once just
+    before the write. A cap at or above the partition count changes nothing;
+    ``None`` means no cap.
     """
     if max_files is None:
         return df
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    if df.rdd.getNumPartitions() > max_files:
+    n = df.rdd.getNumPartitions()
+    if n > COALESCE_FACTOR * max_files:
+        return df.repartition(max_files)
+    if n > max_files:
         return df.coalesce(max_files)
     return df
 

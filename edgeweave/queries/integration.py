@@ -107,18 +107,22 @@ def output_audit(spark: SparkSession, folder: str) -> DataFrame:
 def cache_reuse(spark: SparkSession, folder: str) -> DataFrame:
     """Records kept once, then counted per network group and per source.
 
-    The two aggregates are computed from the persisted records and gathered
-    on the driver (a few rows per group or source) before the records are
-    released, so the lines are scanned exactly once.
+    Both counts are written together, as one union, from the persisted
+    records, so the lines are scanned once. The small result goes to a new
+    run folder before the records are released, and is read back from there.
     """
     records = records_of(spark, folder).select("network_group_name", "source").persist(StorageLevel.MEMORY_AND_DISK)
+    out = new_run_dir(spark, "cache-reuse")
     try:
         groups = records.groupBy(F.col("network_group_name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
         sources = records.groupBy(F.col("source").alias("name")).agg(F.count(F.lit(1)).alias("n"))
-        rows = [("group", r.name, r.n) for r in groups.collect()] + [("source", r.name, r.n) for r in sources.collect()]
+        counts = groups.select(F.lit("group").alias("kind"), "name", "n").unionByName(
+            sources.select(F.lit("source").alias("kind"), "name", "n")
+        )
+        counts.coalesce(1).write.parquet(out)
     finally:
         records.unpersist()
-    return spark.createDataFrame(rows, "kind string, name string, n bigint")
+    return spark.read.schema("kind string, name string, n bigint").parquet(out)
 
 
 def cast_double(spark: SparkSession, folder: str) -> DataFrame:

@@ -310,7 +310,16 @@ def weighted_pagerank(
         pairs.select(F.col("hi").alias("src"), F.col("lo").alias("dst"), "w")
     )
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("w_out"))
-    links = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint(eager=True)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Links are hash-partitioned by source once and kept that way in the
+    # checkpoint, so a round never moves them: the ranks are broadcast when
+    # their (exact) count allows, and otherwise shuffled to the links.
+    links = (
+        directed.join(out_weight, "src")
+        .select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
+        .repartition(parts, "src")
+        .checkpoint(eager=True)
+    )
     nodes = links.select(F.col("src").alias("gene")).distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
@@ -321,9 +330,8 @@ def weighted_pagerank(
     while rounds < max_rounds:
         previous = ranks
         for _ in range(rounds_per_check):
-            contrib = links.join(ranks.withColumnRenamed("gene", "src"), "src").groupBy("dst").agg(
-                F.sum(F.col("r") * F.col("p")).alias("c")
-            )
+            sources = bounded(ranks.withColumnRenamed("gene", "src"), rows=n)
+            contrib = links.join(sources, "src").groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c"))
             ranks = nodes.join(contrib.withColumnRenamed("dst", "gene"), "gene", "left").select(
                 "gene", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r")
             )

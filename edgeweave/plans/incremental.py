@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,10 +100,10 @@ def run_batch(
         names = todo.select("file_name").limit(rows + 1).count()
         if names == 0:
             return BatchResult(output, None, 0)
-        batch = datetime.utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        batch = datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         records = good_edges(judged_lines(inputs, Selection(todo, rows)))
         write_jsonl(records.select(*schemas.EDGE_COLUMNS), f"{output.rstrip('/')}/batch={batch}", max_output_files)
-        now = datetime.utcnow()
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
         entries = todo.select(
             F.lit(batch).alias("batch"),
             "file_name",

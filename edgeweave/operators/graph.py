@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeweave.functions import rules
-from edgeweave.session import bounded, shared_dir
+from edgeweave.session import bounded, fixed_layout, shared_dir
 
 # Sub-groups a network group's genes are spread over before the final top-k,
 # so a group holding most genes is ranked by many tasks.
@@ -302,6 +302,13 @@ def weighted_pagerank(
     Power iteration from the uniform vector; every ``rounds_per_check`` rounds
     the ranks are checkpointed and iteration stops once no score moves by more
     than ``tolerance`` relative to itself.
+
+    The links are hash-partitioned by source once and checkpointed with that
+    partitioning. Each round's aggregate by destination leaves the ranks
+    partitioned the same way, so the next round's join needs no exchange on
+    either side and the links never move: one round is one shuffle of
+    map-side combined contributions. The join builds its hash table on the
+    ranks, so the links are streamed, not sorted, every round.
     """
     spark = records.sparkSession
     shared_dir(spark)
@@ -309,18 +316,17 @@ def weighted_pagerank(
     directed = pairs.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), "w").unionByName(
         pairs.select(F.col("hi").alias("src"), F.col("lo").alias("dst"), "w")
     )
-    out_weight = directed.groupBy("src").agg(F.sum("w").alias("w_out"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Links are hash-partitioned by source once and kept that way in the
-    # checkpoint, so a round never moves them: the ranks are broadcast when
-    # their (exact) count allows, and otherwise shuffled to the links.
-    links = (
-        directed.join(out_weight, "src")
-        .select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
-        .repartition(parts, "src")
-        .checkpoint(eager=True)
-    )
-    nodes = links.select(F.col("src").alias("gene")).distinct().checkpoint(eager=True)
+    by_src = Window.partitionBy("src")
+    with fixed_layout(spark):
+        links = (
+            directed.repartition(parts, "src")
+            .select("src", "dst", (F.col("w") / F.sum("w").over(by_src)).alias("p"))
+            .checkpoint(eager=True)
+        )
+    # Grouping the checkpoint by its own partitioning key needs no shuffle.
+    nodes = links.groupBy("src").agg(F.count(F.lit(1)).alias("_links")).select(F.col("src").alias("gene"))
+    nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "gene string, rank_score double")
@@ -330,11 +336,12 @@ def weighted_pagerank(
     while rounds < max_rounds:
         previous = ranks
         for _ in range(rounds_per_check):
-            sources = bounded(ranks.withColumnRenamed("gene", "src"), rows=n)
+            # Every pair is linked in both directions, so each node is the
+            # destination of at least one link: the aggregate alone yields
+            # every node's new score, with no join back to the node list.
+            sources = ranks.select(F.col("gene").alias("src"), "r").hint("shuffle_hash")
             contrib = links.join(sources, "src").groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c"))
-            ranks = nodes.join(contrib.withColumnRenamed("dst", "gene"), "gene", "left").select(
-                "gene", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r")
-            )
+            ranks = contrib.select(F.col("dst").alias("gene"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("r"))
             rounds += 1
         ranks = ranks.checkpoint(eager=True)
         moved = ranks.join(previous.withColumnRenamed("r", "r0"), "gene").agg(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +56,21 @@ def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None =
     """
     n = rows if rows is not None else df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+@contextmanager
+def fixed_layout(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution off for the checkpoints written inside the block.
+
+    A checkpoint written under adaptive execution records no partitioning, so
+    every later join on its key shuffles it again. Written with the fixed plan,
+    it keeps its hash partitioning and later co-partitioned joins read it in
+    place. The session's setting is restored on leaving the block.
+    """
+    key = "spark.sql.adaptive.enabled"
+    old = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

@@ -68,6 +68,19 @@ def combined_network(records: DataFrame) -> DataFrame:
     )
 
 
+def group_combined_network(records: DataFrame) -> DataFrame:
+    """combined_network kept apart per network group: one row per group and
+    unordered pair of different genes with finite weights, so each kind of
+    evidence can be weighed on its own before the groups are combined."""
+    per_net = _pair_networks(records, finite_only=True)
+    return per_net.groupBy("network_group_name", "lo", "hi").agg(
+        F.count(F.lit(1)).alias("networks"),
+        F.sum("edges").alias("edges"),
+        F.sum("total_weight").alias("total_weight"),
+        F.max("max_weight").alias("max_weight"),
+    )
+
+
 def pair_support(records: DataFrame, min_networks: int = 3) -> DataFrame:
     """Pairs found in at least ``min_networks`` distinct networks, any weight."""
     per_net = _pair_networks(records, finite_only=False)
@@ -185,6 +198,29 @@ def gene_ids(records: DataFrame) -> DataFrame:
     return records.select(F.explode(F.array("gene_a", "gene_b")).alias("gene")).distinct()
 
 
+def degree_distribution(records: DataFrame) -> DataFrame:
+    """Per number of distinct partners: how many genes have it, their share of
+    all genes and how many genes have at least that many partners.
+
+    Genes that only appear in self-loops count with 0 partners. The degree
+    table is reduced to one row per distinct degree before the cumulative
+    window; a graph with m pairs has fewer than sqrt(2m) + 1 distinct degrees,
+    so the window's single partition stays small however large the graph.
+    """
+    per_gene = _neighbours(simple_edges(records)).groupBy("u").agg(F.count(F.lit(1)).alias("partners"))
+    lonely = gene_ids(records).join(per_gene.select(F.col("u").alias("gene")), "gene", "left_anti")
+    degrees = per_gene.select("partners").unionByName(lonely.select(F.lit(0).cast("bigint").alias("partners")))
+    counts = degrees.groupBy("partners").agg(F.count(F.lit(1)).alias("genes"))
+    everyone = Window.partitionBy()
+    at_least = Window.orderBy(F.col("partners").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.select(
+        "partners",
+        "genes",
+        (F.col("genes") / F.sum("genes").over(everyone)).alias("share"),
+        F.sum("genes").over(at_least).alias("genes_at_least"),
+    )
+
+
 def _neighbours(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))

@@ -16,6 +16,14 @@ def combined_network(spark: SparkSession, folder: str) -> DataFrame:
     return g.combined_network(records_of(spark, folder))
 
 
+def group_combined_network(spark: SparkSession, folder: str) -> DataFrame:
+    return g.group_combined_network(records_of(spark, folder))
+
+
+def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return g.degree_distribution(records_of(spark, folder))
+
+
 def pair_support(spark: SparkSession, folder: str) -> DataFrame:
     return g.pair_support(records_of(spark, folder))
 
@@ -80,6 +88,12 @@ SELECT lo, hi, count(DISTINCT file_name) AS networks, count(DISTINCT network_gro
 FROM paired WHERE gene_a <> gene_b AND weight IS NOT NULL AND NOT isnan(weight) AND NOT isinf(weight)
 GROUP BY lo, hi"""
 
+GROUP_COMBINED_NETWORK_SQL = _PAIRED + """
+SELECT network_group_name, lo, hi, count(DISTINCT file_name) AS networks,
+  count(*) AS edges, sum(weight) AS total_weight, max(weight) AS max_weight
+FROM paired WHERE gene_a <> gene_b AND weight IS NOT NULL AND NOT isnan(weight) AND NOT isinf(weight)
+GROUP BY network_group_name, lo, hi"""
+
 PAIR_SUPPORT_SQL = _PAIRED + """
 SELECT lo, hi, count(DISTINCT file_name) AS networks, count(DISTINCT network_group_name) AS groups,
   list_sort(list(DISTINCT file_name)) AS file_names
@@ -119,6 +133,17 @@ FROM ends GROUP BY gene, network_group_name"""
 _SIMPLE = _PAIRED + """, simple AS (SELECT DISTINCT lo, hi FROM paired WHERE lo <> hi),
 adj AS (SELECT lo AS u, hi AS v FROM simple UNION ALL SELECT hi, lo FROM simple)"""
 
+DEGREE_DISTRIBUTION_SQL = _SIMPLE + """, genes AS (
+  SELECT gene_a AS gene FROM records UNION SELECT gene_b FROM records
+), degree AS (
+  SELECT g.gene, count(adj.v) AS partners FROM genes g LEFT JOIN adj ON adj.u = g.gene GROUP BY g.gene
+), counts AS (
+  SELECT partners, count(*) AS genes FROM degree GROUP BY partners
+)
+SELECT partners, genes, genes / sum(genes) OVER () AS share,
+  CAST(sum(genes) OVER (ORDER BY partners DESC) AS BIGINT) AS genes_at_least
+FROM counts"""
+
 TRIANGLES_PER_GENE_SQL = _SIMPLE + """, tri AS (
   SELECT a.lo AS x, a.hi AS y, b.hi AS z FROM simple a JOIN simple b ON a.lo = b.lo AND a.hi < b.hi
   JOIN simple c ON c.lo = a.hi AND c.hi = b.hi

@@ -33,8 +33,12 @@ def norm(v):
         return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return norm(tuple(v))
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return norm(v.item())
     return v
 
 

@@ -206,3 +206,44 @@ def test_chunks_concatenate_to_documents(spark, folder, rows):
         assert all(c.n_chunks == len(cs) for c in cs)
         assert sum(len(c.edges) for c in cs) == sizes[g]
         assert all(len(c.edges) == 1000 for c in cs[:-1])
+
+
+def test_degree_distribution(spark, folder, rows):
+    partners = defaultdict(set)
+    for _, a, b, *_ in rows:
+        partners[a]
+        partners[b]
+        if a != b:
+            partners[a].add(b)
+            partners[b].add(a)
+    genes = Counter(len(p) for p in partners.values())
+    total = sum(genes.values())
+    expected = {
+        d: (n, n / total, sum(m for e, m in genes.items() if e >= d)) for d, n in genes.items()
+    }
+    got = {r.partners: (r.genes, r.share, r.genes_at_least) for r in graphs.degree_distribution(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for d, (n, share, at_least) in expected.items():
+        assert got[d][0] == n and got[d][2] == at_least
+        assert math.isclose(got[d][1], share, rel_tol=1e-12)
+
+
+def test_group_combined_network(spark, folder, rows):
+    acc = defaultdict(lambda: [set(), 0, 0.0, -math.inf])
+    for file_name, a, b, w, group, *_ in rows:
+        if a == b or not finite(w):
+            continue
+        lo, hi = sorted([a, b], key=lambda s: s.encode("utf-8"))
+        cell = acc[(group, lo, hi)]
+        cell[0].add(file_name)
+        cell[1] += 1
+        cell[2] += w
+        cell[3] = max(cell[3], w)
+    got = {
+        (r.network_group_name, r.lo, r.hi): (r.networks, r.edges, r.total_weight, r.max_weight)
+        for r in graphs.group_combined_network(spark, folder).collect()
+    }
+    assert got.keys() == acc.keys()
+    for key, (files, edges, total, top) in acc.items():
+        assert got[key][0] == len(files) and got[key][1] == edges and got[key][3] == top
+        assert math.isclose(got[key][2], total, rel_tol=1e-9, abs_tol=1e-12)

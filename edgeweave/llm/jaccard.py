@@ -29,7 +29,9 @@ from edgeweave.llm.components import components
 from edgeweave.llm.shingles import mixed, shingle_sets
 
 # Hash buckets in which shingles are counted to order them by rarity.
-BUCKETS = 1 << 16
+BUCKETS = 1 << 21
+PARTS = 64
+SHIFT = np.uint64(64 - 21)
 # A prefix may be lengthened by up to this many shingles less one.
 STEPS = 4
 # Cost of verifying a pair against that of meeting it in the index.
@@ -41,25 +43,29 @@ def _bytes(texts: pa.Array) -> list[bytes]:
 
 
 def _rarity(documents: DataFrame, k: int) -> np.ndarray:
-    """How many shingles of the corpus fall into each bucket."""
+    """How often each bucket's shingles occur in the corpus, on a logarithmic scale of one byte."""
+    part = BUCKETS // PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(BUCKETS, np.uint32)
         for batch in batches:
             for own in shingle_sets(_bytes(batch.column(0)), k):
-                np.add.at(total, (own >> np.uint64(48)).astype(np.int64), 1)
-        yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.arange(BUCKETS), pa.int32()), "n": total})
-
-    found = documents.select("text").mapInArrow(count, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n")).collect()
-    rarity = np.zeros(BUCKETS, np.int64)
-    for bucket, n in found:
-        rarity[bucket] = n
-    return rarity
+                total[own >> SHIFT] += 1
+        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "n": [total[i * part : (i + 1) * part].tobytes() for i in range(PARTS)]})
 
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(part)
+        for batch in batches:
+            for n in _bytes(batch.column("n")):
+                total += np.frombuffer(n, np.uint32)
+        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "n": [np.log2(total + 1) * 4 // 1]})
 
-def _least_overlap(n: Column | np.ndarray, percent: int):
-    """The fewest shingles a set of n must share with any set linked to it."""
-    return (n * percent + 99) / 100
+    counted = documents.select("text").mapInArrow(count, "part int, n binary")
+    level = counted.groupBy("part").applyInArrow(add, "part int, n array<double>")
+    rarity = np.zeros((PARTS, part), np.uint8)
+    for i, n in level.collect():
+        rarity[i] = n
+    return rarity.ravel()
 
 
 def _prefixes(text: Column, rarity: np.ndarray, k: int, percent: int) -> Column:
@@ -69,7 +75,7 @@ def _prefixes(text: Column, rarity: np.ndarray, k: int, percent: int) -> Column:
         sizes, signatures, prefixes = [], [], []
         for own in shingle_sets(_bytes(texts), k):
             n = len(own)
-            order = np.argsort(rarity[(own >> np.uint64(48)).astype(np.int64)], kind="stable")
+            order = np.argsort(rarity[own >> SHIFT], kind="stable")
             sizes.append(n)
             # Two sums of differently mixed hashes: 128 bits that only equal sets share.
             signatures.append(np.array([mixed(own).sum(), mixed(own ^ np.uint64(0x5555555555555555)).sum()], np.uint64).tobytes() if n else None)
@@ -101,7 +107,11 @@ def _index(classes: DataFrame, percent: int) -> DataFrame:
     cost = lambda step: F.sum(F.when(F.col("at") < base + step, F.col("sets")).otherwise(0)) * (1 + VERIFY / step)
     cheapest = F.array_min(F.array(*[F.struct(cost(s).alias("cost"), F.lit(s).alias("need")) for s in range(1, STEPS + 1)]))
     chosen = met.groupBy("v").agg(cheapest["need"].alias("need"))
-    return met.join(chosen, "v").where(F.col("at") < base + F.col("need")).select("token", "v", "n", "need")
+    index = stored(met.join(chosen, "v").where(F.col("at") < base + F.col("need")).select("token", "v", "n", "need"), "prefix-index")
+    # A set with fewer shared tokens than any partner demands has no partner.
+    least = index.groupBy("token").agg(F.min("need").alias("least"))
+    able = index.join(least, "token").groupBy("v").agg(F.count(F.lit(1)).alias("met"), F.min("least").alias("least")).where("met >= least")
+    return index.join(able.select("v"), "v")
 
 
 def _near_enough(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -127,7 +137,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     # One vertex for all equal sets. Numbered once and stored, so the numbers stay.
     classes = own.where("n > 0").groupBy("signature").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.min(F.struct("doc_id", "hash")).alias("one"))
     classes = stored(classes.withColumn("v", F.monotonically_increasing_id()), "shingle-sets")
-    index = stored(_index(classes, percent), "prefix-index")
+    index = stored(_index(classes, percent), "partner-index")
 
     involved = classes.join(index.select("v").distinct(), "v").select("v", "one.*")
     involved = involved.select("v", F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"))
@@ -137,7 +147,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     fits = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) & (F.col("a") != F.col("b"))
     hubs = index.groupBy("token").agg(F.min(F.struct(F.xxhash64("v").alias("h"), "v", F.col("n").alias("m"))).alias("hub")).select("token", F.col("hub.v").alias("b"), "hub.m")
-    stars = index.withColumnRenamed("v", "a").join(hubs, "token").where(fits).select("a", "b").distinct()
+    stars = index.withColumnRenamed("v", "a").join(hubs, "token").where(fits).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.first("need").alias("need"))
+    stars = stars.where("shared >= need").select("a", "b")
     links = stored(_near_enough(stars, sets, percent), "hub-links")
     groups = components(links)
 

@@ -7,12 +7,16 @@ so fewer pairs are left to verify (Wang, Li and Feng, "Can we beat the prefix
 filtering?", SIGMOD 2012). Each text picks its own length from how many others
 its prefix would meet.
 
-The result is connected groups, so not every pair has to be looked at. First
-each candidate is compared with one hub for every shingle it shares, which
-joins most groups. Then every remaining pair that shares enough shingles but is
-not yet in one group is verified. Identical sets are one vertex from the start.
-A group of n copies thus costs about n comparisons, and no link between groups
-is missed.
+The result is connected groups, so not every pair has to be looked at:
+
+1. Identical sets are one vertex from the start.
+2. Sets that meet the same hub most often form a family, mostly copies of one
+   text. A family is compared in blocks of bounded size, as products of small
+   matrices; what its blocks leave apart is then compared across blocks.
+3. Pairs of different families that share enough shingles, and are not yet in
+   one group, are verified one by one.
+
+No link between groups is missed, and no table of all pairs is ever made.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ SHIFT = np.uint64(64 - 21)
 STEPS = 4
 # Cost of verifying a pair against that of meeting it in the index.
 VERIFY = 10.0
+# A block of a family holds about this many sets and shingles at most.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 18
 
 
 def _bytes(texts: pa.Array) -> list[bytes]:
@@ -114,6 +120,69 @@ def _index(classes: DataFrame, percent: int) -> DataFrame:
     return index.join(able.select("v"), "v")
 
 
+def _linked(percent: int):
+    """For a group of sets: links enough to join all that belong together, as far as ``wanted`` sets are concerned."""
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches)
+        v, group, wanted = (block[c].to_numpy() for c in ("v", "component", "wanted"))
+        shingles = block["shingles"].combine_chunks()
+        n = np.diff(shingles.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(v)), n)
+        _, token, sets = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Only shingles that several sets have can add to an overlap.
+        column = (np.cumsum(sets > 1) - 1)[token]
+        shared = sets[token] > 1
+        owner, column = owner[shared], column[shared]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        rows = np.flatnonzero(wanted)
+        overlap = np.zeros((len(rows), len(v)), np.float32)
+        for low in range(0, int((sets > 1).sum()), 4096):
+            a, b = np.searchsorted(column, (low, low + 4096))
+            has = np.zeros((len(v), 4096), np.float32)
+            has[owner[a:b], column[a:b] - low] = 1
+            overlap += has[rows] @ has.T
+        near = overlap * 100 >= (n[rows][:, None] + n[None] - overlap) * percent
+        one, two = np.nonzero(near & (group[rows][:, None] != group[None]))
+        leader = {g: g for g in group.tolist()}
+        kept = []
+        for a, b in zip(rows[one].tolist(), two.tolist()):
+            x, y = group[a].item(), group[b].item()
+            while leader[x] != x:
+                leader[x] = x = leader[leader[x]]
+            while leader[y] != y:
+                leader[y] = y = leader[leader[y]]
+            if x != y:
+                leader[x] = y
+                kept.append((a, b))
+        a, b = np.array(kept, int).reshape(-1, 2).T
+        yield pa.RecordBatch.from_pydict({"a": v[a], "b": v[b]})
+
+    return links
+
+
+def _family_links(family: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within families (v, n, hub), enough to join all that belong together."""
+    size = family.groupBy("hub").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"), F.count(F.lit(1)).alias("sets"))
+    placed = family.join(size.where("sets > 1"), "hub").withColumn("block", F.pmod(F.xxhash64("v"), F.col("blocks")))
+    placed = stored(placed.select("v", "hub", "block", "blocks"), "families")
+    kind = "a bigint, b bigint"
+    alone = placed.join(sets, "v").select("hub", "block", "v", F.col("v").alias("component"), F.lit(True).alias("wanted"), "shingles")
+    first = stored(alone.groupBy("hub", "block").applyInArrow(_linked(percent), kind), "block-links")
+
+    # Across blocks only sets outside their family's main group need comparing.
+    large = placed.where("blocks > 1").join(components(first), "v", "left").withColumn("component", F.coalesce("component", "v"))
+    sizes = large.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("hub").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
+    large = stored(large.join(main, "hub").withColumn("apart", F.col("component") != F.col("main")), "large-families")
+    block = lambda name: F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(name)
+    one = large.where("apart").select("hub", F.col("block").alias("x"), block("y"), "v", "component", F.lit(True).alias("wanted"))
+    two = large.select("hub", block("x"), F.col("block").alias("y"), "v", "component", F.lit(False).alias("wanted"))
+    across = one.unionByName(two.where("x <> y")).join(sets, "v").groupBy("hub", "x", "y").applyInArrow(_linked(percent), kind)
+    return stored(first.unionByName(across), "family-links")
+
+
 def _near_enough(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold."""
     a, b = (sets.select(F.col("v").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
@@ -133,42 +202,42 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     text. An empty table gives an empty result.
     """
     own = documents.select("doc_id", F.xxhash64("text").alias("hash"), _prefixes(F.col("text"), _rarity(documents, words), words, percent).alias("s"))
-    own = stored(own.select("doc_id", "hash", "s.*"), "shingle-prefixes")
+    own = stored(own.select("doc_id", "hash", "s.*", F.monotonically_increasing_id().alias("v")), "shingle-prefixes")
     # One vertex for all equal sets. Numbered once and stored, so the numbers stay.
-    classes = own.where("n > 0").groupBy("signature").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.min(F.struct("doc_id", "hash")).alias("one"))
-    classes = stored(classes.withColumn("v", F.monotonically_increasing_id()), "shingle-sets")
-    index = stored(_index(classes, percent), "partner-index")
+    classes = own.where("n > 0").groupBy("signature").agg(F.min("v").alias("v"), F.min("doc_id").alias("least"))
+    classes = stored(classes, "shingle-sets")
+    index = stored(_index(own.join(classes.select("v"), "v"), percent), "partner-index")
 
-    involved = classes.join(index.select("v").distinct(), "v").select("v", "one.*")
-    involved = involved.select("v", F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"))
+    involved = own.join(index.select("v").distinct(), "v").select("v", F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"))
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("hash"))
     texts = texts.join(involved, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")))
     sets = stored(texts.dropDuplicates(["v"]).select("v", _whole_sets(F.col("text"), words).alias("shingles")), "whole-sets")
 
-    fits = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) & (F.col("a") != F.col("b"))
-    hubs = index.groupBy("token").agg(F.min(F.struct(F.xxhash64("v").alias("h"), "v", F.col("n").alias("m"))).alias("hub")).select("token", F.col("hub.v").alias("b"), "hub.m")
-    stars = index.withColumnRenamed("v", "a").join(hubs, "token").where(fits).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.first("need").alias("need"))
-    stars = stars.where("shared >= need").select("a", "b")
-    links = stored(_near_enough(stars, sets, percent), "hub-links")
+    # Of the hubs of its tokens, a set belongs to the one it meets most often.
+    hubs = index.groupBy("token").agg(F.min(F.struct(F.xxhash64("v").alias("h"), "v"))["v"].alias("hub"))
+    family = index.join(hubs, "token").groupBy("v", "hub").agg(F.count(F.lit(1)).alias("met"), F.first("n").alias("n"))
+    family = stored(family.groupBy("v").agg(F.max(F.struct("met", "hub"))["hub"].alias("hub"), F.first("n").alias("n")), "hubs")
+    links = _family_links(family, sets, percent)
     groups = components(links)
 
-    # What the hubs left apart: all pairs of different groups that share enough tokens.
-    placed = index.join(groups, "v", "left").withColumn("component", F.coalesce("component", "v"))
+    # All pairs of different families and groups that share enough tokens.
+    fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    placed = index.join(family.select("v", "hub"), "v").join(groups, "v", "left").withColumn("component", F.coalesce("component", "v"))
     placed = stored(placed, "placed-index")
     sizes = placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("token").agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     main = main.select("token", F.col("top.component").alias("main"))
     split = placed.join(main, "token")
-    one = split.where("component <> main").select("token", F.col("v").alias("a"), "n", F.col("need").alias("a_need"), F.col("component").alias("a_group"))
-    two = split.select("token", F.col("v").alias("b"), F.col("n").alias("m"), F.col("need").alias("b_need"), F.col("component").alias("b_group"), "main")
+    one = split.where("component <> main").select("token", F.col("v").alias("a"), "n", F.col("need").alias("a_need"), F.col("component").alias("a_group"), F.col("hub").alias("a_hub"))
+    two = split.select("token", F.col("v").alias("b"), F.col("n").alias("m"), F.col("need").alias("b_need"), F.col("component").alias("b_group"), F.col("hub").alias("b_hub"), "main")
     # A pair outside the token's main group comes up from both sides; one is enough.
     once = (F.col("b_group") == F.col("main")) | (F.col("a") < F.col("b"))
-    met = one.join(two, "token").where(fits & (F.col("a_group") != F.col("b_group")) & once)
+    met = one.join(two, "token").where(fits & (F.col("a_hub") != F.col("b_hub")) & (F.col("a_group") != F.col("b_group")) & once)
     met = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("a_need", "b_need")).alias("need"))
     rest = _near_enough(met.where("shared >= need").select("a", "b"), sets, percent)
     groups = components(stored(links.unionByName(rest), "all-links"))
 
-    named = classes.select("signature", "v", F.col("one.doc_id").alias("least")).join(groups, "v", "left").withColumn("component", F.coalesce("component", "v"))
+    named = classes.join(groups, "v", "left").withColumn("component", F.coalesce("component", "v"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
     named = named.join(names, "component").select("signature", "component_id")
     return own.join(named, "signature", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from edgeweave.llm.common import table
 from edgeweave.llm.jaccard import near_duplicates
+from edgeweave.llm.licenses import find_licenses
 from edgeweave.llm.line_chunks import drop_repeated_chunks
 from edgeweave.llm.mixing import mix
+from edgeweave.llm.neighbours import nearest_neighbours
+from edgeweave.llm.quality_rules import judge
+from edgeweave.llm.repeats import remove_repeats
 from edgeweave.llm.token_chunks import encode
+from edgeweave.llm.url_rules import judge_urls
 from edgeweave.llm.weak_labels import classify
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -33,6 +38,36 @@ def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
     return encoded.select("doc_id", n.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *more)
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Label the licenses that documents name or quote."""
+    return find_licenses(table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by plain counts and by its likeness to documents labelled good and not toxic."""
+    trusted = table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return judge(table(spark, folder, "documents"), trusted)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL. The number in a page's path names the document whose label it takes."""
+    pages = table(spark, folder, "pages")
+    named = pages.select("page_id", F.expr(r"try_cast(regexp_extract(url, '/([0-9]+)', 1) as bigint)").alias("doc_id"))
+    labels = table(spark, folder, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    return judge_urls(pages, named.join(labels, "doc_id").select("page_id", "bad"))
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones have."""
+    kept = F.sha2("kept", 256).alias("kept_sha256")
+    return remove_repeats(table(spark, folder, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", kept)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to token ids and back."""
     return token_digests(encode(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file()))

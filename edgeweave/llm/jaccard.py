@@ -233,8 +233,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     # A pair outside the token's main group comes up from both sides; one is enough.
     once = (F.col("b_group") == F.col("main")) | (F.col("a") < F.col("b"))
     met = one.join(two, "token").where(fits & (F.col("a_hub") != F.col("b_hub")) & (F.col("a_group") != F.col("b_group")) & once)
-    met = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("a_need", "b_need")).alias("need"))
-    rest = _near_enough(met.where("shared >= need").select("a", "b"), sets, percent)
+    # The main group is another for every token, so a pair may come up as (a, b) and as (b, a).
+    turned = F.when(F.col("a") > F.col("b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("m").alias("n"), F.col("n").alias("m"), F.col("b_need").alias("a_need"), F.col("a_need").alias("b_need")))
+    turned = turned.otherwise(F.struct("a", "b", "n", "m", "a_need", "b_need"))
+    met = met.select(turned.alias("p")).select("p.*").groupBy("a", "b", "n", "m", "a_need", "b_need").agg(F.count(F.lit(1)).alias("shared"))
+    # At best, two sets share all that one of them has beyond its prefix.
+    beyond = F.greatest(F.floor((F.col("n") * percent + 99) / 100) - F.col("a_need"), F.floor((F.col("m") * percent + 99) / 100) - F.col("b_need"))
+    enough = (F.col("shared") + beyond) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    rest = _near_enough(met.where((F.col("shared") >= F.least("a_need", "b_need")) & enough).select("a", "b"), sets, percent)
     groups = components(stored(links.unionByName(rest), "all-links"))
 
     named = classes.join(groups, "v", "left").withColumn("component", F.coalesce("component", "v"))

@@ -8,9 +8,9 @@ combines those for n bytes at the position and n bytes on, and each step reuses
 the last. Identifiers are hashes of the content, so all tasks name a bucket
 alike and nothing has to be sorted across the corpus.
 
-Not every position travels. Each 50-byte string is filed under the 16-byte
+Not every position travels. Each 50-byte string is filed under the 24-byte
 string in it with the smallest identifier, and neighbouring ones mostly share
-it, so about one place in 18 is an entry. A bucket is then settled in steps:
+it, so about one place in 14 is an entry. A bucket is then settled in steps:
 
 1. An entry stands for a run of strings. If the whole run also stands in an
    earlier document, all of it goes.
@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 from edgeweave.llm.common import stored
 from edgeweave.llm.shingles import M1, M2, slices
 
-LENGTH, SEED = 50, 16
-# A place is first start << 6 | further starts; a window has at most 35.
+# Bytes of a string and of its seed, the part that it is filed under; from 19 to 32.
+LENGTH, SEED = 50, 24
+# A place is first start << 6 | further starts, of which there are fewer than 32.
 SHIFT = 6
 # Entries that a task collects before it settles and sends them.
 HELD = 1 << 21
@@ -49,22 +50,23 @@ def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _identifiers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every position, identifiers of the next 16 and of the next 50 bytes."""
+    """For every position, identifiers of the next SEED and of the next 50 bytes."""
     code = data.astype(np.uint64)
     for width in (1, 2, 4):
         code = code[:-width] | code[width:] << np.uint64(8 * width)
-    seed = _join(code[:-8], code[8:])
-    double = _join(seed[:-16], seed[16:])
-    return seed, _join(double[:-18], double[18:])
+    code = _join(code[:-8], code[8:])
+    # Two overlapping halves say as much as two that only touch.
+    seed = _join(code[: 16 - SEED], code[SEED - 16 :])
+    double = _join(code[:-16], code[16:])
+    return seed, _join(double[: 32 - LENGTH], double[LENGTH - 32 :])
 
 
 def _runs(seed: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with the same smallest seed: first and last start, and where the seed is."""
     bits = np.uint64(max(20, len(seed).bit_length()))
     low = seed >> bits << bits | np.arange(len(seed), dtype=np.uint64)
-    for width in (1, 2, 4, 8, 16):
+    for width in (1, 2, 4, 8, LENGTH - SEED - 15):
         low = np.minimum(low[:-width], low[width:])
-    low = np.minimum(low[:-3], low[3:])
     at = (low[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     new = np.flatnonzero(np.diff(at, prepend=-1) != 0)
     return starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else starts, at[new]
@@ -80,6 +82,16 @@ def _settled(a: np.ndarray, b: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray,
     return order, doc > first
 
 
+def _packed(x: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses far better than whole numbers."""
+    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
+
+def _unpacked(x: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(x, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 def _send(parts: int, a: np.ndarray, b: np.ndarray, doc: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Entries for other tasks by bucket, and those already known to go spread evenly."""
     order, gone = _settled(a, b, doc)
@@ -88,7 +100,8 @@ def _send(parts: int, a: np.ndarray, b: np.ndarray, doc: np.ndarray, place: np.n
         own = own[np.argsort(to, kind="stable")]
         cut = np.searchsorted(np.sort(to), np.arange(parts + 1))
         ranges = [(p, own[i:j]) for p, (i, j) in enumerate(zip(cut[:-1], cut[1:])) if j > i]
-        packed = [pa.array([x[rows].tobytes() for _, rows in ranges], pa.binary()) for x in (a, b, doc, place)]
+        # Of entries known to go only the place matters.
+        packed = [pa.array([_packed(x[rows]) if not known or x is doc or x is place else b"" for _, rows in ranges], pa.binary()) for x in (a, b, doc, place)]
         to_parts, flags = pa.array([p for p, _ in ranges], pa.int32()), pa.array([known] * len(ranges), pa.bool_())
         yield pa.RecordBatch.from_arrays([to_parts, *packed, flags], ["part", "a", "b", "doc", "place", "known"])
 
@@ -99,7 +112,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = {c: [np.zeros(0, kind)] for c, kind in kinds.items()}
     for batch in batches:
         for known, *row in zip(batch["known"].to_pylist(), *(batch[c] for c in kinds)):
-            row = {c: np.frombuffer(x.as_buffer(), kind) for (c, kind), x in zip(kinds.items(), row)}
+            row = {c: _unpacked(x.as_buffer(), kind) for (c, kind), x in zip(kinds.items(), row)}
             if known:
                 yield pa.RecordBatch.from_pydict({"doc_id": row["doc"], "place": row["place"], "gone": np.ones(len(row["doc"]), bool)})
             else:

@@ -15,7 +15,8 @@ it, so about one place in 14 is an entry. A bucket is then settled in steps:
 1. An entry stands for a run of strings. If the whole run also stands in an
    earlier document, all of it goes.
 2. What is left of a bucket matters only if several documents are left in it.
-   There the strings of the runs are compared one by one.
+   Then the bytes of these runs are sent to the bucket, and their strings are
+   compared one by one.
 
 Tasks settle what they can before anything is sent: of equal runs only the
 earliest document's is, so a passage that fills a third of the corpus reaches a
@@ -24,7 +25,7 @@ bucket about once a task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from edgeweave.llm.shingles import M1, M2, slices
 # Bytes of a string and of its seed, the part that it is filed under; from 19 to 32.
 LENGTH, SEED = 50, 24
 # A place is first start << 6 | further starts, of which there are fewer than 32.
-SHIFT = 6
+SHIFT, LAST = 6, 63
 # Entries that a task collects before it settles and sends them.
 HELD = 1 << 21
 ENTRY = "part int, a binary, b binary, doc binary, place binary, known boolean"
@@ -106,36 +107,37 @@ def _send(parts: int, a: np.ndarray, b: np.ndarray, doc: np.ndarray, place: np.n
         yield pa.RecordBatch.from_arrays([to_parts, *packed, flags], ["part", "a", "b", "doc", "place", "known"])
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For a part of all buckets: entries that go, and entries still open."""
+
+    def out(doc: np.ndarray, place: np.ndarray, gone: bool) -> pa.RecordBatch:
+        n = len(doc)
+        return pa.RecordBatch.from_pydict({"part": np.full(n, key[0].as_py(), np.int32), "doc_id": doc, "place": place, "gone": np.full(n, gone)})
+
     kinds = {"a": np.uint32, "b": np.uint32, "doc": np.int64, "place": np.int64}
     held = {c: [np.zeros(0, kind)] for c, kind in kinds.items()}
     for batch in batches:
         for known, *row in zip(batch["known"].to_pylist(), *(batch[c] for c in kinds)):
             row = {c: _unpacked(x.as_buffer(), kind) for (c, kind), x in zip(kinds.items(), row)}
             if known:
-                yield pa.RecordBatch.from_pydict({"doc_id": row["doc"], "place": row["place"], "gone": np.ones(len(row["doc"]), bool)})
+                yield out(row["doc"], row["place"], True)
             else:
                 for c in kinds:
                     held[c].append(row[c])
     a, b, doc, place = (np.concatenate(held[c]) for c in kinds)
     order, gone = _settled(a, b, doc)
-    yield pa.RecordBatch.from_pydict({"doc_id": doc[order[gone]], "place": place[order[gone]], "gone": np.ones(gone.sum(), bool)})
+    yield out(doc[order[gone]], place[order[gone]], True)
     left = order[~gone]
     a, doc, place = a[left], doc[left], place[left]
     new = np.flatnonzero(np.diff(a.astype(np.int64), prepend=-1))
     if len(new):
         several = np.minimum.reduceat(doc, new) < np.maximum.reduceat(doc, new)
         several = np.repeat(several, np.diff(np.append(new, len(a))))
-        yield pa.RecordBatch.from_pydict({"doc_id": doc[several], "place": place[several], "gone": np.zeros(several.sum(), bool)})
-
+        yield out(doc[several], place[several], False)
 
-def _refined(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("part").applyInArrow(_settle, "doc_id bigint, place bigint, gone boolean")
 
-
-def _entries(texts: DataFrame, parts: int, make: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
-    """Entries of all texts; ``make`` turns a slice of texts into (a, b, doc, place)."""
+def _run_entries(texts: DataFrame, parts: int) -> DataFrame:
+    """An entry for every run of strings with one seed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -143,7 +145,7 @@ def _entries(texts: DataFrame, parts: int, make: Callable[..., tuple[np.ndarray,
             own = [t.as_buffer().to_pybytes() for t in batch["text"]]
             docs = batch["doc_id"].to_numpy()
             for i, j in slices(own):
-                held.append(make(own[i:j], docs[i:j], batch.slice(i, j - i)))
+                held.append(_runs_of(own[i:j], docs[i:j]))
                 size += len(held[-1][0])
                 if size > HELD:
                     yield from _send(parts, *map(np.concatenate, zip(*held)))
@@ -160,7 +162,7 @@ def _laid_out(own: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join([*own, bytes(2 * LENGTH)]), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
-def _run_entries(own: list[bytes], docs: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+def _runs_of(own: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, ...]:
     data, begins, sizes = _laid_out(own)
     seed, whole = _identifiers(data)
     n = np.maximum(sizes - LENGTH + 1, 0)
@@ -173,17 +175,41 @@ def _run_entries(own: list[bytes], docs: np.ndarray, batch: pa.RecordBatch) -> t
     return (seed[at] >> np.uint64(32)).astype(np.uint32), (run >> np.uint64(32)).astype(np.uint32), docs[owner], (first - begins[owner]) << SHIFT | (last - first)
 
 
-def _string_entries(own: list[bytes], docs: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    data, begins, _ = _laid_out(own)
-    _, whole = _identifiers(data)
-    places = batch["places"]
-    owner = np.repeat(np.arange(len(own)), np.diff(places.offsets.to_numpy()))
-    place = places.flatten().to_numpy()
-    more = (place & ((1 << SHIFT) - 1)) + 1
-    starts = np.repeat(place >> SHIFT, more) + np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
-    owner = np.repeat(owner, more)
-    code = whole[starts + begins[owner]]
-    return (code >> np.uint64(32)).astype(np.uint32), code.astype(np.uint32), docs[owner], starts << SHIFT
+def _open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of every open run, for the part that its bucket belongs to."""
+    for batch in batches:
+        own = [t.as_buffer().to_pybytes() for t in batch["text"]]
+        for i, j in slices(own):
+            data, begins, _ = _laid_out(own[i:j])
+            runs = batch["runs"].slice(i, j - i)
+            doc = np.repeat(batch["doc_id"].to_numpy()[i:j], np.diff(runs.offsets.to_numpy()))
+            begin = np.repeat(begins, np.diff(runs.offsets.to_numpy()))
+            part, place = (runs.flatten().field(c).to_numpy() for c in ("part", "place"))
+            order = np.argsort(part, kind="stable")
+            part, place, doc, start = part[order], place[order], doc[order], (begin + (place >> SHIFT))[order]
+            new = np.flatnonzero(np.diff(part, prepend=-1))
+            ranges = list(zip(new, np.append(new[1:], len(part))))
+            text = [data[_counted(start[a:b], (place[a:b] & LAST) + LENGTH)].tobytes() for a, b in ranges]
+            packed = [pa.array([_packed(x[a:b]) for a, b in ranges], pa.binary()) for x in (doc, place)]
+            yield pa.RecordBatch.from_arrays([pa.array(part[new], pa.int32()), pa.array(text, pa.binary()), *packed], ["part", "text", "doc", "place"])
+
+
+def _counted(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each start, it and the next n - 1 numbers."""
+    return np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Single strings of a part's open runs that an earlier document has too."""
+    rows = [[x.as_buffer() for x in row] for batch in batches for row in zip(batch["text"], batch["doc"], batch["place"])]
+    data = np.frombuffer(b"".join([*(r[0] for r in rows), bytes(2 * LENGTH)]), np.uint8)
+    doc, place = (np.concatenate([_unpacked(r[i], np.int64) for r in rows]) for i in (1, 2))
+    strings = (place & LAST) + 1
+    begin = np.cumsum(strings + LENGTH - 1) - strings - LENGTH + 1
+    whole = _identifiers(data)[1][_counted(begin, strings)]
+    doc, start = np.repeat(doc, strings), _counted(place >> SHIFT, strings)
+    order, gone = _settled(whole, whole, doc)
+    yield pa.RecordBatch.from_pydict({"doc_id": doc[order[gone]], "place": start[order[gone]] << SHIFT})
 
 
 def _without(texts: pa.Array, places: pa.Array) -> pa.Array:
@@ -197,7 +223,7 @@ def _without(texts: pa.Array, places: pa.Array) -> pa.Array:
         place = own.values.to_numpy()
         edge = np.zeros(len(text) + 1, np.int32)
         np.add.at(edge, place >> SHIFT, 1)
-        np.add.at(edge, (place >> SHIFT) + (place & ((1 << SHIFT) - 1)) + LENGTH, -1)
+        np.add.at(edge, (place >> SHIFT) + (place & LAST) + LENGTH, -1)
         gone = np.cumsum(edge[:-1]) > 0
         spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum())
         out.append((int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
@@ -217,11 +243,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.where("doc_id is not null and octet_length(text) >= 50").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    runs = stored(_refined(_entries(texts, parts, _run_entries)), "repeated-runs")
-
-    unsettled = runs.where("not gone").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    strings = _refined(_entries(texts.join(unsettled, "doc_id"), parts, _string_entries)).where("gone")
-    gone = runs.where("gone").unionByName(strings).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("place").alias("places"))
+    entries = _run_entries(texts, parts).groupBy("part")
+    runs = stored(entries.applyInArrow(_settle, "part int, doc_id bigint, place bigint, gone boolean"), "repeated-runs")
+
+    unsettled = runs.where("not gone").groupBy("doc_id").agg(F.collect_list(F.struct("part", "place")).alias("runs"))
+    open_runs = texts.join(unsettled, "doc_id").mapInArrow(_open_runs, "part int, text binary, doc binary, place binary")
+    strings = open_runs.groupBy("part").applyInArrow(_compare, "doc_id bigint, place bigint")
+    gone = runs.where("gone").select("doc_id", "place").unionByName(strings)
+    gone = gone.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("place").alias("places"))
 
     cut = F.arrow_udf(_without, "n_removed bigint, n_spans bigint, kept binary")
     joined = documents.select("doc_id", "text").join(gone, F.col("doc_id") == F.col("_id"), "left")

@@ -15,9 +15,10 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # A readable number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; or NaN / Infinity, optionally signed, any case.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_PATTERN = r"^[+-]?[nN][aA][nN]$"
-INFINITY_PATTERN = r"^[+-]?[iI][nN][fF][iI][nN][iI][tT][yY]$"
+# \z is the very end; $ would let a last line break through.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NAN_PATTERN = r"^[+-]?[nN][aA][nN]\z"
+INFINITY_PATTERN = r"^[+-]?[iI][nN][fF][iI][nN][iI][tT][yY]\z"
 
 
 def _col(c) -> Column:
@@ -63,7 +64,7 @@ def weight_value(text) -> Column:
     return (
         F.when(t.rlike(NAN_PATTERN), F.lit(float("nan")))
         .when(t.rlike(INFINITY_PATTERN), F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+        .when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     )
 
 

@@ -244,7 +244,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normal(emitted, "v", "m")
 
 
-def connected_components(records: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(records: DataFrame) -> DataFrame:
     """Label every gene with the smallest id of its connected component.
 
     Alternates the large-star and small-star operations of Kiveris et al.,
@@ -255,15 +255,13 @@ def connected_components(records: DataFrame, max_rounds: int = 100) -> DataFrame
     """
     shared_dir(records.sparkSession)
     edges = simple_edges(records).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(edges)).checkpoint(eager=True)
         gained = nxt.join(edges, ["lo", "hi"], "left_anti").limit(1).count()
         lost = edges.join(nxt, ["lo", "hi"], "left_anti").limit(1).count()
         edges = nxt
         if gained == 0 and lost == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = _neighbours(edges).groupBy("u").agg(F.min("v").alias("_m"))
     labels = labels.select(F.col("u").alias("gene"), F.least("u", "_m").alias("component"))
     everyone = gene_ids(records)
@@ -291,13 +289,15 @@ def busiest_first_endpoint(records: DataFrame) -> str | None:
     return top[0].gene_a if top else None
 
 
-def hop_distances(records: DataFrame, source: str, max_hops: int | None = None) -> DataFrame:
-    """Breadth-first distances from ``source`` over the undirected simple graph.
+def hop_distances(records: DataFrame, source: str | None, max_hops: int | None = None) -> DataFrame:
+    """Breadth-first distances from ``source`` over the undirected simple graph; none without a source.
 
     Each round expands the frontier by one join against the adjacency and an
     anti-join against the genes already reached; both are checkpointed.
     """
     spark = records.sparkSession
+    if source is None:
+        return spark.createDataFrame([], "gene string, hops int")
     shared_dir(spark)
     adjacency = _neighbours(simple_edges(records)).checkpoint(eager=True)
     reached = spark.createDataFrame([(source, 0)], "gene string, hops int").checkpoint(eager=True)
@@ -331,13 +331,14 @@ def two_hop_neighbourhood(records: DataFrame, source: str) -> DataFrame:
 
 
 def weighted_pagerank(
-    records: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 300, rounds_per_check: int = 10
+    records: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, rounds_per_check: int = 10
 ) -> DataFrame:
     """Weighted PageRank on the combined network (pair weight = total weight).
 
     Power iteration from the uniform vector; every ``rounds_per_check`` rounds
     the ranks are checkpointed and iteration stops once no score moves by more
-    than ``tolerance`` relative to itself.
+    than ``tolerance`` relative to itself. A gene whose pairs all weigh 0 passes
+    its score on in equal parts.
 
     The links are hash-partitioned by source once and checkpointed with that
     partitioning. Each round's aggregate by destination leaves the ranks
@@ -354,10 +355,12 @@ def weighted_pagerank(
     )
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_src = Window.partitionBy("src")
+    total = F.sum("w").over(by_src)
+    share = F.when(total == 0, 1 / F.count(F.lit(1)).over(by_src)).otherwise(F.try_divide("w", total))
     with fixed_layout(spark):
         links = (
             directed.repartition(parts, "src")
-            .select("src", "dst", (F.col("w") / F.sum("w").over(by_src)).alias("p"))
+            .select("src", "dst", share.alias("p"))
             .checkpoint(eager=True)
         )
     # Grouping the checkpoint by its own partitioning key needs no shuffle.
@@ -368,8 +371,7 @@ def weighted_pagerank(
         return spark.createDataFrame([], "gene string, rank_score double")
     base = (1.0 - damping) / n
     ranks = nodes.select("gene", F.lit(1.0 / n).alias("r"))
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         previous = ranks
         for _ in range(rounds_per_check):
             # Every pair is linked in both directions, so each node is the
@@ -378,7 +380,6 @@ def weighted_pagerank(
             sources = ranks.select(F.col("gene").alias("src"), "r").hint("shuffle_hash")
             contrib = links.join(sources, "src").groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c"))
             ranks = contrib.select(F.col("dst").alias("gene"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("r"))
-            rounds += 1
         ranks = ranks.checkpoint(eager=True)
         moved = ranks.join(previous.withColumnRenamed("r", "r0"), "gene").agg(
             F.max(F.abs(F.col("r") - F.col("r0")) / F.col("r")).alias("d")

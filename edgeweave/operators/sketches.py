@@ -60,9 +60,10 @@ def approx_pair_count(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFram
 
 
 def edge_sample(records: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample: each record kept independently with ``fraction``.
+    """A random sample: each record is kept with probability ``fraction``.
 
-    The records come from a scan and a broadcast join with no shuffle, so
-    their partitioning, and with it the seeded sample, is the same on every run.
+    A hash of the record and the seed decides, so the same records are drawn
+    however the input is split into tasks. Equal records are kept or left together.
     """
-    return records.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(*records.columns, F.lit(seed)), F.lit(1 << 40))
+    return records.where(draw < F.lit(int(fraction * (1 << 40))))

@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from edgeweave import schemas
 from edgeweave.operators.catalog import check_catalog, file_status, merge_catalog
-from edgeweave.operators.lines import Selection, good_edges, judged_lines
+from edgeweave.operators.lines import Selection, good_edges, judged_lines, missing_files, quarantined
 from edgeweave.session import bounded
 from edgeweave.sinks.jsonl import DEFAULT_MAX_OUTPUT_FILES, read_jsonl, write_jsonl
 from edgeweave.sources.tables import Inputs
@@ -87,7 +87,9 @@ def run_batch(
 
     ``select`` maps the catalog-with-file-status table (path, present,
     modified_at, status, ...) to the rows to process; by default every row.
-    Returns the new batch id, or None when nothing was left to do.
+    Rejected lines and missing files go to Parquet folders next to ``output``,
+    one sub-folder a batch. Returns the new batch id, or None when nothing was
+    left to do.
     """
     rows = check_catalog(inputs.catalog)
     files = file_status(inputs.catalog, inputs.listing, suffix, rows=rows)
@@ -97,18 +99,21 @@ def run_batch(
     todo = files.join(bounded(done, rows=rows), "file_name", "left_anti")
     todo = todo.cache()
     try:
-        names = todo.select("file_name").limit(rows + 1).count()
+        names = todo.where("present").count()
         if names == 0:
             return BatchResult(output, None, 0)
         batch = datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        records = good_edges(judged_lines(inputs, Selection(todo, rows)))
+        judged = judged_lines(inputs, Selection(todo, rows))
+        records = good_edges(judged)
         write_jsonl(records.select(*schemas.EDGE_COLUMNS), f"{output.rstrip('/')}/batch={batch}", max_output_files)
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        entries = todo.select(
+        quarantined(judged).write.parquet(f"{output.rstrip('/')}_quarantine/batch={batch}")
+        missing_files(todo).write.parquet(f"{output.rstrip('/')}_missing/batch={batch}")
+        # A missing file stays open, so that a later run takes it once it has landed.
+        entries = todo.where("present").select(
             F.lit(batch).alias("batch"),
             "file_name",
             F.lit(cutoff).cast("timestamp").alias("cutoff"),
-            F.lit(now).cast("timestamp").alias("committed_at"),
+            F.current_timestamp().alias("committed_at"),
         )
         entries.coalesce(1).write.mode("append").parquet(ledger_path(output))
         return BatchResult(output, batch, names)

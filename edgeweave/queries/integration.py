@@ -85,7 +85,7 @@ def stage_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Records staged as Parquet by network group; one group read back."""
     out = new_run_dir(spark, "stage")
     write_stage(records_of(spark, folder), out)
-    return read_stage(spark, out).where(F.col("network_group_name") == F.lit("Coexpression"))
+    return read_stage(spark, out, group="Coexpression")
 
 
 def stage_then_integrate(spark: SparkSession, folder: str) -> DataFrame:

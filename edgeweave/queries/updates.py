@@ -77,9 +77,10 @@ def incremental_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     after the catalog file itself landed."""
     inputs = inputs_of(spark, folder)
     cutoff = _catalog_landed_at(spark, folder) + timedelta(hours=1)
+    latest = inputs.listing.agg(F.max("modified_at")).first()[0]
     out = new_run_dir(spark, "arrivals")
     earlier = inc.run_batch(spark, inputs, out, lambda f: f.where(~(F.col("present") & (F.col("modified_at") > F.lit(cutoff)))), SUFFIX, cutoff)
-    later = inc.run_batch(spark, inputs, out, inc.arrived_after_selector(cutoff), SUFFIX, cutoff)
+    later = inc.run_batch(spark, inputs, out, inc.arrived_after_selector(cutoff), SUFFIX, latest)
     if later.batch is None:
         return spark.createDataFrame([], schemas.EDGE_RECORD)
     return inc.read_batch(spark, out, later.batch)

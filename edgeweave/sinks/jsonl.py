@@ -9,37 +9,29 @@ Infinity come back as numbers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from edgeweave import schemas
 
 # The job's default ceiling on output part files.
 DEFAULT_MAX_OUTPUT_FILES = 128
 
-# Above this many input partitions per allowed file, merging partitions would
-# starve the scan of tasks, so the records are repartitioned instead.
-COALESCE_FACTOR = 8
+# Column that names the folders of a stage.
+STAGE_FOLDER = "stage_folder"
 
 
 def cap_partitions(df: DataFrame, max_files: int | None) -> DataFrame:
-    """Merge partitions so that a write makes at most ``max_files`` part files.
-
-    ``coalesce`` is narrow (no shuffle) but runs the scan and join before it
-    in at most ``max_files`` tasks. That is cheap when the input has a few
-    times as many partitions as the cap. Far above that, as on a large
-    cluster, the plan instead keeps the wide scan and repartitions once just
-    before the write. A cap at or above the partition count changes nothing;
-    ``None`` means no cap.
+    """Deal the rows out to ``max_files`` partitions, so that a write makes at most as many part files.
+
+    What comes before keeps its own, wider partitioning. ``None`` means no cap
+    and no shuffle.
     """
     if max_files is None:
         return df
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    n = df.rdd.getNumPartitions()
-    if n > COALESCE_FACTOR * max_files:
-        return df.repartition(max_files)
-    if n > max_files:
-        return df.coalesce(max_files)
-    return df
+    return df.repartition(max_files)
 
 
 def write_jsonl(df: DataFrame, path: str, max_files: int | None = DEFAULT_MAX_OUTPUT_FILES, mode: str = "errorifexists") -> str:
@@ -64,12 +56,17 @@ def write_stage(df: DataFrame, path: str, partition_by: str = "network_group_nam
 
     No shuffle: each task writes one file per group value it holds, and a
     group holding a large share of the rows is still written by many tasks.
+    Folders are named by a copy of the value behind "=", because a folder name
+    can't tell an empty value from null; the files keep the column itself.
     """
-    df.write.mode(mode).partitionBy(partition_by).parquet(path)
+    df.withColumn(STAGE_FOLDER, F.concat(F.lit("="), F.col(partition_by))).write.mode(mode).partitionBy(STAGE_FOLDER).parquet(path)
     return path
 
 
-def read_stage(spark: SparkSession, path: str, schema=schemas.EDGE_RECORD) -> DataFrame:
-    """Read a Parquet stage back in the record column order; a filter on the
-    partition column prunes the folders read."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+def read_stage(spark: SparkSession, path: str, schema=schemas.EDGE_RECORD, group: str | None = None) -> DataFrame:
+    """Read a Parquet stage back in the record column order; with ``group``
+    only that value's folder is read."""
+    staged = spark.read.schema(StructType([*schema.fields, StructField(STAGE_FOLDER, StringType())])).parquet(path)
+    if group is not None:
+        staged = staged.where(F.col(STAGE_FOLDER) == "=" + group)
+    return staged.select(*[f.name for f in schema.fields])

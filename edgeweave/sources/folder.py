@@ -124,9 +124,6 @@ def parse_catalog(spark: SparkSession, lines: DataFrame) -> DataFrame:
     if text != CATALOG_HEADER:
         raise ValueError(f"catalog header {text!r} does not match {CATALOG_HEADER!r}")
     body = lines.where(~F.col("is_header")).withColumn("_order", F.monotonically_increasing_id())
-    n = body.limit(BROADCAST_ROW_LIMIT + 1).count()
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"catalog has more than {BROADCAST_ROW_LIMIT} rows")
     cells = F.split("value", "\t", -1)
 
     def cell(i: int) -> F.Column:

@@ -23,16 +23,16 @@ from edgeweave.session import bounded
 from edgeweave.sinks.jsonl import DEFAULT_MAX_OUTPUT_FILES, cap_partitions
 from edgeweave.sources.tables import Inputs
 
-# Files a micro-batch takes from a streamed folder of Parquet files.
-FILES_PER_TRIGGER = 1
-
 
 def read_stream(
-    spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Parquet files landing in ``folder`` read as a stream with a declared
-    schema; ``pattern`` keeps only file names matching that glob."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    schema; ``pattern`` keeps only file names matching that glob. A micro-batch
+    takes all files that have landed, or ``files_per_trigger`` at most."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
@@ -153,7 +153,7 @@ def arrival_windows(
     tagged = listing_stream.join(names, F.col("path") == F.col("_catalog_path"), "left")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(F.date_trunc("hour", "modified_at").alias("window_start")).agg(
+        partial = batch.groupBy(F.window("modified_at", "1 hour")["start"].alias("window_start")).agg(
             F.count(F.lit(1)).alias("files"), F.count("_catalog_path").alias("catalog_files")
         )
         write_once(partial, output, batch_id)
@@ -184,13 +184,12 @@ def winning_events(events: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
-    if not _exists(spark, folder):
-        return None
-    table = spark.read.schema(schema + ", batch bigint").parquet(folder)
-    done = [r.batch for r in table.select("batch").distinct().collect()]
+    """The newest completed version below ``folder``, also if it has no rows."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/batch=*/_SUCCESS")
+    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
     if not done:
         return None
-    return table.where(F.col("batch") == F.lit(max(done))).drop("batch")
+    return spark.read.schema(schema).parquet(max(d.getPath().getParent().toString() for d in done))
 
 
 CATALOG_STATE = "file_name string, line_no bigint, network_group_name string, network_name string, source string, pubmed_id string, updated_at timestamp"

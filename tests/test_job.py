@@ -11,8 +11,8 @@ from edgeweave.operators import documents as docs
 from edgeweave.operators.catalog import CatalogError, merge_catalog, catalog_changes
 from edgeweave.plans.job import integrate, read_output
 from edgeweave.plans import incremental as inc
-from edgeweave.sources.tables import read_catalog_updates, read_inputs
-from tests.helpers import bag, small_folder, write_tables
+from edgeweave.sources.tables import Inputs, read_catalog_updates, read_inputs
+from tests.helpers import HEADER, T0, bag, small_folder, write_tables
 
 PROV_A = ("Coexpression", "Net A", "SRC1", "0123")
 PROV_B = ("Coexpression", "Net B", "SRC1", "77")
@@ -183,3 +183,39 @@ def test_uncommitted_batch_is_not_read(spark, folder, scratch):
     stray = spark.createDataFrame(GOOD_B, "file_name string, gene_a string, gene_b string, weight double, network_group_name string, network_name string, source string, pubmed_id string")
     stray.write.json(os.path.join(out, "batch=stray"))
     assert bag(inc.read_committed(spark, out).collect()) == bag(GOOD_A)
+
+
+def test_weight_ending_in_a_line_break_is_quarantined(spark, scratch):
+    from edgeweave.functions import rules
+
+    cells = ["1.5\r", "2\u0085", "3 ", "NaN\n", " 4 ", "1e3"]
+    rows = spark.createDataFrame([(c,) for c in cells], "w string")
+    found = rows.select(rules.weight_is_unreadable("w"), rules.weight_value("w")).collect()
+    assert [r[0] for r in found] == [True, True, True, True, False, False]
+    assert [r[1] for r in found[4:]] == [4.0, 1000.0]
+
+
+def test_missing_file_is_read_once_it_has_landed(spark, scratch):
+    from edgeweave.plans.incremental import read_committed, run_batch
+
+    folder = small_folder(spark, scratch + "/in")
+    inputs = read_inputs(spark, folder)
+    out = scratch + "/out"
+    run_batch(spark, inputs, out)
+    listing = inputs.listing.unionByName(spark.createDataFrame([("c.txt.gz", T0, HEADER)], inputs.listing.schema))
+    lines = inputs.lines.unionByName(spark.createDataFrame([("c.txt.gz", "G1", "G3", "0.1")], inputs.lines.schema))
+    later = run_batch(spark, Inputs(inputs.catalog, listing, lines), out)
+    assert later.batch is not None
+    assert read_committed(spark, out).where("file_name = 'c.txt'").count() == 1
+    assert spark.read.parquet(out + "_quarantine").count() > 0
+    assert [r.file_name for r in spark.read.parquet(out + "_missing").select("file_name").distinct().collect()] == ["c.txt"]
+
+
+def test_stage_keeps_empty_and_null_groups_apart(spark, scratch):
+    from edgeweave import schemas
+    from edgeweave.sinks.jsonl import read_stage, write_stage
+
+    rows = [("f", "a", "b", 1.0, group, "n", "s", "p") for group in ("", None, "x y")]
+    write_stage(spark.createDataFrame(rows, schemas.EDGE_RECORD), scratch + "/stage")
+    assert {r.network_group_name for r in read_stage(spark, scratch + "/stage").collect()} == {"", None, "x y"}
+    assert read_stage(spark, scratch + "/stage", group="").count() == 1

@@ -12,6 +12,8 @@ bytes, and a chunk goes only if an earlier one has exactly the same bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,23 +24,30 @@ WINDOW = 2
 EVERY = 4
 
 
-def _with_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``_lines``, their ``_hashes`` and ``_chunks``, an array of (first, n) with first from 1."""
-    n = F.size("_lines")
-    rolling = lambda i: F.xxhash64(*[F.get(F.col("_hashes"), i - k) for k in range(WINDOW)])
-    ends = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == n - 1) | (F.pmod(rolling(i), F.lit(EVERY)) == 0))
-    first = lambda i: F.when(i == 0, 0).otherwise(F.get("_ends", i - 1) + 1)
-    chunk = lambda end, i: F.struct((first(i) + 1).alias("first"), (end - first(i) + 1).alias("n"))
-    return (
-        docs.withColumn("_lines", F.split("_text", "\n", -1))
-        .withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
-        .withColumn("_ends", ends)
-        .withColumn("_chunks", F.transform("_ends", chunk))
-    )
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with value computed once for a row, also where functions on arrays need it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunked(text: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
+    """``use(lines, hashes, chunks)`` of a text; a chunk is (first, n), with first from 1."""
+
+    def ends(hashes: Column) -> Column:
+        last = F.size(hashes) - 1
+        rolling = lambda i: F.xxhash64(*[F.get(hashes, i - k) for k in range(WINDOW)])
+        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(rolling(i), F.lit(EVERY)) == 0))
+
+    def chunks(ends: Column) -> Column:
+        first = lambda i: F.when(i == 0, 1).otherwise(F.get(ends, i - 1) + 2)
+        return F.transform(ends, lambda end, i: F.struct(first(i).alias("first"), (end + 2 - first(i)).alias("n")))
 
+    in_chunks = lambda lines, hashes: _let(ends(hashes), lambda e: _let(chunks(e), lambda c: use(lines, hashes, c)))
+    hashed = lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: in_chunks(lines, hashes))
+    return _let(F.split(text, "\n", -1), hashed)
 
-def _chunk_text(chunk: Column) -> Column:
-    return F.array_join(F.slice("_lines", chunk["first"], chunk["n"]), "\n")
+
+def _joined(lines: Column, chunk: Column) -> Column:
+    return F.array_join(F.slice(lines, chunk["first"], chunk["n"]), "\n")
 
 
 def drop_repeated_chunks(documents: DataFrame) -> DataFrame:
@@ -55,17 +64,18 @@ def drop_repeated_chunks(documents: DataFrame) -> DataFrame:
     texts = documents.where(F.col("text").isNotNull()).select(*key, F.col("text").alias("_text"))
     same = lambda other: F.col("_id").eqNullSafe(F.col(f"{other}_id")) & (F.col("_hash") == F.col(f"{other}_hash"))
 
-    hashed = F.transform("_chunks", lambda c, i: F.struct(i.alias("k"), c["n"].alias("n"), F.xxhash64(F.slice("_hashes", c["first"], c["n"])).alias("h")))
-    hashed = _with_chunks(texts).select("_id", "_hash", F.explode(hashed).alias("c"))
+    hash_of = lambda hashes, c: F.xxhash64(F.slice(hashes, c["first"], c["n"]))
+    described = lambda lines, hashes, chunks: F.transform(chunks, lambda c, i: F.struct(i.alias("k"), c["n"].alias("n"), hash_of(hashes, c).alias("h")))
+    hashed = texts.select("_id", "_hash", F.explode(_chunked(F.col("_text"), described)).alias("c"))
     places = stored(hashed.where("c.n > 1").select("_id", "_hash", "c.k", "c.h"), "line-chunks")
     repeated = places.groupBy("h").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("h")
     nominated = places.join(repeated, "h").groupBy("_id", "_hash").agg(F.collect_set("k").alias("ks"))
     nominated = stored(nominated.select(F.col("_id").alias("n_id"), F.col("_hash").alias("n_hash"), "ks"), "line-nominated")
 
     # Equal bytes meet here; the first place of each stays.
-    again = _with_chunks(texts.join(nominated, same("n")))
-    bytes_of = again.select("_id", "_hash", F.explode("ks").alias("k"), "_lines", "_chunks")
-    bytes_of = bytes_of.select(F.struct("_id", "_hash", "k").alias("place"), _chunk_text(F.get("_chunks", F.col("k"))).alias("chunk"))
+    nominees = lambda lines, hashes, chunks: F.transform("ks", lambda k: F.struct(k.alias("k"), _joined(lines, F.get(chunks, k)).alias("chunk")))
+    bytes_of = texts.join(nominated, same("n")).select("_id", "_hash", F.explode(_chunked(F.col("_text"), nominees)).alias("c"))
+    bytes_of = bytes_of.select(F.struct("_id", "_hash", "c.k").alias("place"), "c.chunk")
     kept = bytes_of.groupBy("chunk").agg(F.min("place").alias("place")).select("place.*")
     kept = kept.groupBy("_id", "_hash").agg(F.collect_set("k").alias("stay"))
     kept = kept.select(F.col("_id").alias("k_id"), F.col("_hash").alias("k_hash"), "stay")
@@ -74,12 +84,15 @@ def drop_repeated_chunks(documents: DataFrame) -> DataFrame:
         F.col("n_id").alias("g_id"), F.col("n_hash").alias("g_hash"), F.array_except("ks", F.coalesce("stay", F.array().cast("array<int>"))).alias("_gone")
     ).where(F.size("_gone") > 0)
 
-    # Only texts that lose something are cut up again.
     joined = documents.select("*", *key).join(gone, same("g"), "left")
-    joined = _with_chunks(joined.withColumn("_text", F.when(F.col("_gone").isNotNull(), F.col("text"))))
-    staying = F.filter("_chunks", lambda c, i: ~F.array_contains("_gone", i))
-    rest = F.array_join(F.transform(staying, _chunk_text), "\n")
-    cut = F.aggregate("_gone", F.lit(0), lambda a, k: a + F.get("_chunks", k)["n"])
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
-    kept_columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
-    return joined.select(*kept_columns, F.coalesce(cut, F.lit(0)).cast("bigint").alias("n_removed"))
+
+    def shortened(lines: Column, hashes: Column, chunks: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.col("_gone"))
+        rest = F.array_join(F.transform(staying, lambda k: _joined(lines, F.get(chunks, k))), "\n")
+        return F.struct(rest.alias("text"), F.aggregate("_gone", F.lit(0), lambda a, k: a + F.get(chunks, k)["n"]).alias("n"))
+
+    # Only texts that lose something are cut up again.
+    cut = joined.withColumn("_cut", F.when(F.col("_gone").isNotNull(), _chunked(F.col("text"), shortened)))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.col("_cut.text"))
+    columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
+    return cut.select(*columns, F.coalesce("_cut.n", F.lit(0)).cast("bigint").alias("n_removed"))

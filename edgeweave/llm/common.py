@@ -21,6 +21,17 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def split_words(text: Column, gaps: str = " \t\n\x0b\x0c\r", lower: bool = False) -> Column:
+    """The runs of characters not in ``gaps``, with A-Z lower-cased if asked; none for null.
+
+    Splitting at one plain character is several times faster than searching
+    for the runs with a regular expression.
+    """
+    change = UPPER if lower else ""
+    spaced = F.translate(F.coalesce(text, F.lit("")), change + gaps, change.lower() + " " * len(gaps))
+    return F.array_remove(F.split(spaced, " ", -1), "")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared folder and read it back.
 

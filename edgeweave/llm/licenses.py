@@ -16,10 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeweave.llm.common import lower_ascii, stored
+from edgeweave.llm.common import split_words, stored
 
-# Runs of ASCII letters and digits and of all characters beyond ASCII.
-TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters and digits and of all characters beyond ASCII. These part them.
+GAPS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 
 # A text that names one of these licenses has the label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -40,7 +40,7 @@ BLOCK, STEP = 64, 32
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
+    return split_words(text, GAPS, lower=True)
 
 
 def _places(phrase: str) -> Column:

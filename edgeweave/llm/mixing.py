@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeweave.llm.common import WORD, stored
+from edgeweave.llm.common import split_words, stored
 from edgeweave.operators.ordering import positions
 
 # Open documents that meet in one group of the reduction tree, on average.
@@ -102,7 +102,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3
     document of their joint size. A document without words is taken 0 times. An
     empty table gives an empty result.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    words = F.size(split_words(F.col("text"))).cast("bigint")
     sizes = stored(documents.select("doc_id", "source", words.alias("size")).groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "sizes")
     kind = dict(sizes.dtypes)["doc_id"]
     targets = source_targets(sizes, weights, cap)

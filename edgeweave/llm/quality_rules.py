@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeweave.llm.common import WORD
+from edgeweave.llm.common import WORD, split_words, stored
 
 BUCKETS = 10_000
 SYMBOLS = "#*$%&|<>"
@@ -23,7 +23,7 @@ WINDOW = 8
 
 def _hashes(text: Column) -> Column:
     """Hashes of the words, in order."""
-    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    return F.transform(split_words(text), lambda w: F.xxhash64(w))
 
 
 def _grams() -> Column:
@@ -41,6 +41,7 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     good = documents.select("doc_id", "text").join(trusted.select("doc_id").distinct(), "doc_id")
     both = every.join(bucket_counts(good).withColumnRenamed("n", "good"), "bucket", "left").join(bucket_counts(documents), "bucket", "left").na.fill(0)
+    both = stored(both, "bucket-counts")
     total = both.agg(F.sum("good").alias("goods"), F.sum("n").alias("ns")).first()
     ratio = F.log((F.col("good") + 1) / (total.goods + BUCKETS)) - F.log((F.col("n") + 1) / (total.ns + BUCKETS))
     return both.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", ratio.alias("r")))), lambda x: x["r"]).alias("ratios"))

@@ -26,14 +26,17 @@ def _hashes(text: Column) -> Column:
     return F.transform(split_words(text), lambda w: F.xxhash64(w))
 
 
-def _grams() -> Column:
-    """Buckets of the words and of the pairs of neighbours in column ``words``."""
-    pair = lambda w, i: F.when(i > 0, F.xxhash64(w, F.get("words", i - 1))).otherwise(w)
-    return F.transform(F.concat("words", F.transform("words", pair)), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+def _pairs() -> Column:
+    """Hashes of neighbouring words in column ``words``; the first word stands alone."""
+    return F.transform("words", lambda w, i: F.when(i > 0, F.xxhash64(w, F.get("words", i - 1))).otherwise(w))
+
+
+def _bucket(h: Column) -> Column:
+    return F.pmod(h, F.lit(BUCKETS)).cast("int")
 
 
 def bucket_counts(texts: DataFrame) -> DataFrame:
-    return texts.select(_hashes(F.col("text")).alias("words")).select(F.explode(_grams()).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    return texts.select(_hashes(F.col("text")).alias("words")).select(F.explode(F.concat("words", _pairs())).alias("h")).select(_bucket(F.col("h")).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -81,7 +84,8 @@ def judge(documents: DataFrame, trusted: DataFrame, least: float = -0.1) -> Data
 
     ratios = log_ratios(documents, trusted).scalar()
     grams = counted.withColumn("ratios", ratios)
-    summed = F.aggregate(_grams(), F.lit(0.0), lambda a, b: a + F.get("ratios", b))
+    add = lambda total, h: total + F.get("ratios", _bucket(h))
+    summed = F.aggregate("words", F.aggregate(_pairs(), F.lit(0.0), add), add)
     judged = grams.select(
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),

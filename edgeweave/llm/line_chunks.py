@@ -3,8 +3,9 @@
 A text's lines are hashed, and a rolling hash over neighbouring line hashes
 decides where one chunk of lines ends and the next begins. Boundaries follow
 the content, so a passage is cut alike wherever it stands, whatever comes
-before it. Chunks of two or more lines that occur again are removed from all
-places but the first.
+before it. A long line is a paragraph and makes a chunk of its own. Paragraphs
+and chunks of two or more lines that occur again are removed from all places
+but the first.
 
 Hashes only nominate. The texts of nominated chunks are then grouped by their
 bytes, and a chunk goes only if an earlier one has exactly the same bytes.
@@ -22,6 +23,8 @@ from edgeweave.llm.common import stored
 # Lines the rolling hash covers, and the average number of lines between boundaries.
 WINDOW = 2
 EVERY = 4
+# Bytes from which a line is a paragraph: some 40 words of prose.
+PARAGRAPH = 200
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,19 +32,24 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _paragraph(line: Column) -> Column:
+    return F.octet_length(line) >= PARAGRAPH
+
+
 def _chunked(text: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
     """``use(lines, hashes, chunks)`` of a text; a chunk is (first, n), with first from 1."""
 
-    def ends(hashes: Column) -> Column:
+    def ends(lines: Column, hashes: Column) -> Column:
         last = F.size(hashes) - 1
         rolling = lambda i: F.xxhash64(*[F.get(hashes, i - k) for k in range(WINDOW)])
-        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(rolling(i), F.lit(EVERY)) == 0))
+        paragraph = lambda i: _paragraph(F.get(lines, i))
+        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | paragraph(i) | paragraph(i + 1) | (F.pmod(rolling(i), F.lit(EVERY)) == 0))
 
     def chunks(ends: Column) -> Column:
         first = lambda i: F.when(i == 0, 1).otherwise(F.get(ends, i - 1) + 2)
         return F.transform(ends, lambda end, i: F.struct(first(i).alias("first"), (end + 2 - first(i)).alias("n")))
 
-    in_chunks = lambda lines, hashes: _let(ends(hashes), lambda e: _let(chunks(e), lambda c: use(lines, hashes, c)))
+    in_chunks = lambda lines, hashes: _let(ends(lines, hashes), lambda e: _let(chunks(e), lambda c: use(lines, hashes, c)))
     hashed = lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: in_chunks(lines, hashes))
     return _let(F.split(text, "\n", -1), hashed)
 
@@ -51,23 +59,24 @@ def _joined(lines: Column, chunk: Column) -> Column:
 
 
 def drop_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Cut repeated chunks of two or more lines out of every text but the first that has them.
+    """Cut repeated paragraphs and chunks of lines out of every text but the first that has them.
 
     ``documents`` needs doc_id and text. All its columns come back, with the
     text shortened, and n_removed is added: the number of lines cut. "First" is
     the smallest doc_id (null before all), then the earliest place. Rows that
     share doc_id and text are one document and stay alike. A null text stays
-    null, an empty one empty; an empty table gives an empty result. Lines that
-    repeat singly stay.
+    null, an empty one empty; an empty table gives an empty result. Shorter
+    lines that repeat singly stay.
     """
     key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")]
     texts = documents.where(F.col("text").isNotNull()).select(*key, F.col("text").alias("_text"))
     same = lambda other: F.col("_id").eqNullSafe(F.col(f"{other}_id")) & (F.col("_hash") == F.col(f"{other}_hash"))
 
     hash_of = lambda hashes, c: F.xxhash64(F.slice(hashes, c["first"], c["n"]))
-    described = lambda lines, hashes, chunks: F.transform(chunks, lambda c, i: F.struct(i.alias("k"), c["n"].alias("n"), hash_of(hashes, c).alias("h")))
+    passage = lambda lines, c: (c["n"] > 1) | _paragraph(F.get(lines, c["first"] - 1))
+    described = lambda lines, hashes, chunks: F.transform(chunks, lambda c, i: F.struct(i.alias("k"), passage(lines, c).alias("passage"), hash_of(hashes, c).alias("h")))
     hashed = texts.select("_id", "_hash", F.explode(_chunked(F.col("_text"), described)).alias("c"))
-    places = stored(hashed.where("c.n > 1").select("_id", "_hash", "c.k", "c.h"), "line-chunks")
+    places = stored(hashed.where("c.passage").select("_id", "_hash", "c.k", "c.h"), "line-chunks")
     repeated = places.groupBy("h").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("h")
     nominated = places.join(repeated, "h").groupBy("_id", "_hash").agg(F.collect_set("k").alias("ks"))
     nominated = stored(nominated.select(F.col("_id").alias("n_id"), F.col("_hash").alias("n_hash"), "ks"), "line-nominated")

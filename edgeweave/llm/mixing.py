@@ -108,7 +108,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3
     targets = source_targets(sizes, weights, cap)
     # At most one row a source: Spark picks the join by the table's stored size.
     t = targets.select(F.col("source").alias("of"), "source_size", "target")
-    rate = F.least(F.col("target") / F.col("source_size"), F.lit(float(cap)))
+    rate = F.least(F.col("target") / F.greatest("source_size", F.lit(1)), F.lit(float(cap)))
     placed = sizes.join(t, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     rated = placed.withColumn("base", F.when(F.col("size") > 0, F.floor(rate)).otherwise(0).cast("bigint"))
     rated = rated.withColumn("p", F.when(F.col("size") > 0, rate - F.col("base")).otherwise(0.0))
@@ -141,7 +141,7 @@ def _made_up(settled: DataFrame, t: DataFrame) -> DataFrame:
     full = settled.join(t, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies)
     miss = full.groupBy("of").agg((F.sum(F.col("copies") * F.col("size")) - F.first("target")).alias("miss"))
     turned = F.when(F.col("p") == 1, -F.col("size")).otherwise(F.col("size"))
-    can = full.where("size > 0 and target / source_size > base and target / source_size < base + 1").select("source", "doc_id", turned.alias("by"))
+    can = full.where("size > 0 and target > base * source_size and target < (base + 1) * source_size").select("source", "doc_id", turned.alias("by"))
     fit = can.join(miss, F.col("source").eqNullSafe(F.col("of"))).where("abs(miss + by) < abs(miss)")
     best = fit.groupBy("of").agg(F.min(F.struct(F.abs(F.col("miss") + F.col("by")).alias("left"), "doc_id", "by")).alias("b"))
     best = best.select(F.col("of").alias("b_source"), F.col("b.doc_id").alias("b_id"), F.signum("b.by").cast("bigint").alias("turn"))

@@ -136,6 +136,13 @@ def test_line_chunks_keep_the_first_place(spark, documents, empty, texts):
     assert line_chunks.drop_repeated_chunks(documents).columns == [*documents.columns, "n_removed"]
 
 
+def test_repeated_paragraphs_go_and_short_lines_stay(spark):
+    paragraph, short = prose(11, 60).replace("\n", " "), "A short line."
+    rows = [(i, "\n".join([prose(20 + i, 12), short, paragraph, prose(30 + i, 12)])) for i in range(4)]
+    found = by_id(line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [found[i].text for i in range(4)] == [rows[0][1]] + [t.replace(paragraph + "\n", "") for _, t in rows[1:]]
+
+
 def test_mix_meets_targets(spark, empty):
     rows = [(i, "w " * (1 + i * 7 % 90), ["a", "b", "c", None][i % 4]) for i in range(400)] + [(900, None, "a"), (901, "", "d")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
@@ -204,4 +211,7 @@ def test_neighbours_find_nine_tenths(spark):
             assert own == want
     assert hits >= 0.9 * 5 * 150
     assert {r.query_id for r in found} == set(range(0, 1500, 10))
+    # Made up: four opposite directions share no bucket with the query, yet are all there is.
+    few = spark.createDataFrame([(i, [float(i == k) - float(i == k + 4) for k in range(4)]) for i in range(5)], "vec_id bigint, embedding array<float>")
+    assert [(r.vec_id, r.rank) for r in sorted(neighbours.nearest_neighbours(few, F.col("vec_id") == 0).collect(), key=lambda r: r.rank)] == [(1, 1), (2, 2), (3, 3), (4, 4)]
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0

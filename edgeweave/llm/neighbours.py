@@ -87,6 +87,16 @@ def _nearest(k: int):
     return search
 
 
+def _found(looking: DataFrame, filed: DataFrame, k: int) -> DataFrame:
+    """(query, near, score): the k + 1 nearest vectors that share a key with each query."""
+    key = ["size", "bucket", "block"]
+    found = looking.groupBy(*key).cogroup(filed.groupBy(*key)).applyInArrow(_nearest(k), "query bigint, near bigint, score double")
+    # A pair that met in several tables counts once.
+    found = found.groupBy("query", "near").agg(F.max("score").alias("score"))
+    order = [F.round("score", 12).desc(), F.col("near")]
+    return found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(F.col("place") <= k + 1).drop("place")
+
+
 def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     """The ``k`` nearest rows of every query row, by cosine.
 
@@ -95,8 +105,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int = 5) -> Da
     1), vec_id and score, ties going to the smaller vec_id. A query's own vec_id
     is never among its neighbours. Vectors that are null, empty or zero, or hold
     a null or a non-finite component, take no part, and vectors of different
-    lengths never meet. A query with fewer than ``k`` rows in its buckets gets
-    fewer. An empty table gives an empty result.
+    lengths never meet. A query gets fewer than ``k`` only if there are no more.
+    An empty table gives an empty result.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     usable = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf)) & F.exists(numbers, lambda x: x != 0)
@@ -110,16 +120,19 @@ def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int = 5) -> Da
 
     blocks = max(1, math.ceil(classes.count() / BLOCK))
     size = F.size("vector").alias("size")
-    filed = classes.select("one", "vector", size, F.pmod(F.xxhash64("one"), F.lit(blocks)).alias("block"), F.explode(_buckets(F.col("vector"), 1)).alias("bucket"))
+    block = F.pmod(F.xxhash64("one"), F.lit(blocks)).alias("block")
+    in_all = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
+    filed = classes.select("one", "vector", size, block, F.explode(_buckets(F.col("vector"), 1)).alias("bucket"))
     looking = classes.where("asks").select("one", "vector", size, F.explode(_buckets(F.col("vector"), PROBES)).alias("bucket"))
-    looking = looking.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
-    key = ["size", "bucket", "block"]
-    found = looking.groupBy(*key).cogroup(filed.groupBy(*key)).applyInArrow(_nearest(k), "query bigint, near bigint, score double")
+    found = stored(_found(looking.withColumn("block", in_all), filed, k), "vectors-found")
+
+    # Queries that met too few others are compared with all vectors of their length, block by block.
+    met = found.join(classes.select(F.col("one").alias("near"), F.size("ids").alias("n")), "near").groupBy("query").agg(F.sum("n").alias("n"))
+    enough = met.where(F.col("n") > k).select(F.col("query").alias("one"))
+    few = stored(classes.where("asks").join(enough, "one", "left_anti").select("one", "vector", size, F.lit(0).alias("bucket")), "vectors-alone")
+    every = classes.select("one", "vector", size, F.lit(0).alias("bucket"), block).join(few.select("size").distinct(), "size", "left_semi")
+    found = found.join(few.select(F.col("one").alias("query")), "query", "left_anti").unionByName(_found(few.withColumn("block", in_all), every, k))
 
-    # A pair that met in several tables counts once.
-    order = [F.round("score", 12).desc(), F.col("near")]
-    found = found.groupBy("query", "near").agg(F.max("score").alias("score"))
-    found = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(F.col("place") <= k + 1)
     answers = found.join(classes.select(F.col("one").alias("near"), "ids"), "near").select("query", "score", F.explode("ids").alias("vec_id"))
     asked = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector").distinct().join(classes.select("vector", F.col("one").alias("query")), "vector").drop("vector")
     best = Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), "vec_id")

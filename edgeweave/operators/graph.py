@@ -136,20 +136,16 @@ def endpoint_rows(records: DataFrame) -> DataFrame:
 
 
 def gene_degree(records: DataFrame) -> DataFrame:
-    """Per gene: edges touching it, distinct partners, networks and groups."""
-    ends = endpoint_rows(records)
-    edges = ends.groupBy("gene").agg(F.count(F.lit(1)).alias("edges"))
-    partners = (
-        ends.where(F.col("partner").isNotNull()).select("gene", "partner").distinct()
-        .groupBy("gene").agg(F.count(F.lit(1)).alias("partners"))
-    )
-    nets = (
-        ends.select("gene", "file_name", "network_group_name").distinct()
-        .groupBy("gene").agg(F.count(F.lit(1)).alias("networks"), F.countDistinct("network_group_name").alias("groups"))
-    )
-    out = edges.join(partners, "gene", "left").join(nets, "gene")
-    return out.select(
-        "gene", "edges", F.coalesce("partners", F.lit(0).cast("bigint")).alias("partners"), "networks", "groups"
+    """Per gene: edges touching it, distinct partners, networks and groups.
+
+    One scan of the records. Repeated values are combined per gene and value
+    before the last grouping, so a hub gene's edges never meet in one task.
+    """
+    return endpoint_rows(records).groupBy("gene").agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.countDistinct("partner").alias("partners"),
+        F.countDistinct("file_name").alias("networks"),
+        F.countDistinct("network_group_name").alias("groups"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeweave.operators import documents as docs
 from edgeweave.operators.catalog import CatalogError, merge_catalog, catalog_changes
-from edgeweave.plans.job import integrate, read_output
+from edgeweave.plans.job import held_rows, integrate, read_output
 from edgeweave.plans import incremental as inc
 from edgeweave.sources.tables import Inputs, read_catalog_updates, read_inputs
 from tests.helpers import HEADER, T0, bag, small_folder, write_tables
@@ -106,6 +106,24 @@ def test_audit_counts(spark, folder, scratch):
     )
 
 
+def audited(spark, result):
+    return {(r.file_name, r.rows_in, r.rows_out) for r in spark.read.parquet(result.audit).where("status = 'ok'").collect()}
+
+
+def test_audit_after_a_stage_an_added_run_and_a_lost_part(spark, folder, scratch):
+    inputs, out = read_inputs(spark, folder), f"{scratch}/out"
+    light = lambda df: df.where("weight < 0.6")
+    result = integrate(spark, inputs, out, transform=light, audit=True, append=True, max_output_files=1)
+    assert audited(spark, result) == {("a.txt", 4, 4), ("b.txt", 1, 1)}
+    result = integrate(spark, inputs, out, audit=True, append=True, max_output_files=1)
+    assert {("a.txt", 6, 6), ("b.txt", 2, 2)} <= audited(spark, result)
+    # Without one of its parts the output holds fewer records than went in.
+    parts = glob.glob(f"{out}/part-*.json.gz")
+    held = held_rows(spark, out, "edges").agg(F.sum("rows_out")).first()[0]
+    left = held_rows(spark, parts[0], "edges").agg(F.sum("rows_out")).first()[0]
+    assert len(parts) == 2 and held == 13 and left in (5, 8)
+
+
 def test_documents_explode_to_the_flat_records(spark, folder, scratch):
     result = integrate(spark, read_inputs(spark, folder), f"{scratch}/docs", shape="documents")
     assert bag(read_output(spark, result.output, "documents").collect()) == bag(GOOD_A + GOOD_B)

@@ -4,8 +4,8 @@ Each stage takes (spark, docs, folder) and returns a table; the next one reads
 it back from storage. All but the last keep the columns of documents.
 
 1. quality classifier: documents that the scorer rejects go.
-2. line dedup: passages of several lines stay only where they come first. A
-   document of which nothing is left goes.
+2. line dedup: long paragraphs and passages of several lines stay only where
+   they come first. A document of which nothing is left goes.
 3. near duplicates: one document of each group stays.
 4. mixing: documents are repeated or left out so that sources reach their weights.
 5. encoding: token ids of every document that the mix holds.

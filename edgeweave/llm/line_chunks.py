@@ -1,14 +1,13 @@
 """Removing passages of several lines that repeat anywhere in the corpus.
 
-A text's lines are hashed, and a rolling hash over neighbouring line hashes
-decides where one chunk of lines ends and the next begins. Boundaries follow
-the content, so a passage is cut alike wherever it stands, whatever comes
-before it. A long line is a paragraph and makes a chunk of its own. Paragraphs
-and chunks of two or more lines that occur again are removed from all places
-but the first.
-
-Hashes only nominate. The texts of nominated chunks are then grouped by their
-bytes, and a chunk goes only if an earlier one has exactly the same bytes.
+A text is covered with small passages: every long line, which is a paragraph of
+its own, and every two neighbouring shorter lines. A longer passage that occurs
+again repeats in each of the small ones it is made of, so all its lines are
+found, wherever it begins and whatever stands around it. Small passages that
+occur again are removed from all places but the first.
+
+Hashes only nominate. The texts of nominated passages are then grouped by their
+bytes, and one goes only if an earlier one has exactly the same bytes.
 """
 
 from __future__ import annotations
@@ -18,11 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeweave.llm.common import stored
+from edgeweave.llm.common import WORD, stored
 
-# Lines the rolling hash covers, and the average number of lines between boundaries.
-WINDOW = 2
-EVERY = 4
 # Bytes from which a line is a paragraph: some 40 words of prose.
 PARAGRAPH = 200
 
@@ -32,76 +28,87 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _paragraph(line: Column) -> Column:
-    return F.octet_length(line) >= PARAGRAPH
+def _span(first: Column, last: Column) -> Column:
+    """First and last line of a passage, from 0, as one number."""
+    return F.shiftleft(first.cast("bigint"), 32) + last
 
 
-def _chunked(text: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
-    """``use(lines, hashes, chunks)`` of a text; a chunk is (first, n), with first from 1."""
+def _first(span: Column) -> Column:
+    return F.shiftright(span, 32).cast("int")
 
-    def ends(lines: Column, hashes: Column) -> Column:
-        last = F.size(hashes) - 1
-        rolling = lambda i: F.xxhash64(*[F.get(hashes, i - k) for k in range(WINDOW)])
-        paragraph = lambda i: _paragraph(F.get(lines, i))
-        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | paragraph(i) | paragraph(i + 1) | (F.pmod(rolling(i), F.lit(EVERY)) == 0))
 
-    def chunks(ends: Column) -> Column:
-        first = lambda i: F.when(i == 0, 1).otherwise(F.get(ends, i - 1) + 2)
-        return F.transform(ends, lambda end, i: F.struct(first(i).alias("first"), (end + 2 - first(i)).alias("n")))
+def _last(span: Column) -> Column:
+    return span.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
-    in_chunks = lambda lines, hashes: _let(ends(lines, hashes), lambda e: _let(chunks(e), lambda c: use(lines, hashes, c)))
-    hashed = lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: in_chunks(lines, hashes))
-    return _let(F.split(text, "\n", -1), hashed)
 
+def _within(array: Column, span: Column) -> Column:
+    return F.slice(array, _first(span) + 1, _last(span) - _first(span) + 1)
 
-def _joined(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["first"], chunk["n"]), "\n")
+
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
+
+
+def _passages(text: Column) -> Column:
+    """(span, h) of every small passage: where it stands, and a hash of its lines. Blank lines only count between others."""
+
+    def spans(lines: Column) -> Column:
+        described = F.transform(lines, lambda line, i: F.struct(i.alias("i"), (F.octet_length(line) >= PARAGRAPH).alias("long"), line.rlike(WORD).alias("filled")))
+        return _let(F.filter(described, lambda x: x["filled"]), lambda filled: F.filter(F.transform(filled, lambda x, j: span(filled, x, j)), lambda s: s.isNotNull()))
+
+    def span(filled: Column, line: Column, j: Column) -> Column:
+        after = F.get(filled, j + 1)
+        return F.when(line["long"], _span(line["i"], line["i"])).when(~after["long"], _span(line["i"], after["i"]))
+
+    def hashed(lines: Column) -> Column:
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        return _let(hashes, lambda hs: F.transform(spans(lines), lambda s: F.struct(s.alias("span"), F.xxhash64(_within(hs, s)).alias("h"))))
+
+    return _let(_lines(text), hashed)
 
 
 def drop_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Cut repeated paragraphs and chunks of lines out of every text but the first that has them.
+    """Cut repeated paragraphs and passages of lines out of every text but the first that has them.
 
     ``documents`` needs doc_id and text. All its columns come back, with the
     text shortened, and n_removed is added: the number of lines cut. "First" is
     the smallest doc_id (null before all), then the earliest place. Rows that
     share doc_id and text are one document and stay alike. A null text stays
     null, an empty one empty; an empty table gives an empty result. Shorter
-    lines that repeat singly stay.
+    lines that repeat singly stay, also beside a repeated paragraph. Of a short
+    line that stands three or more times in a row, one is left.
     """
     key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")]
     texts = documents.where(F.col("text").isNotNull()).select(*key, F.col("text").alias("_text"))
     same = lambda other: F.col("_id").eqNullSafe(F.col(f"{other}_id")) & (F.col("_hash") == F.col(f"{other}_hash"))
 
-    hash_of = lambda hashes, c: F.xxhash64(F.slice(hashes, c["first"], c["n"]))
-    passage = lambda lines, c: (c["n"] > 1) | _paragraph(F.get(lines, c["first"] - 1))
-    described = lambda lines, hashes, chunks: F.transform(chunks, lambda c, i: F.struct(i.alias("k"), passage(lines, c).alias("passage"), hash_of(hashes, c).alias("h")))
-    hashed = texts.select("_id", "_hash", F.explode(_chunked(F.col("_text"), described)).alias("c"))
-    places = stored(hashed.where("c.passage").select("_id", "_hash", "c.k", "c.h"), "line-chunks")
+    places = stored(texts.select("_id", "_hash", F.explode(_passages(F.col("_text"))).alias("p")).select("_id", "_hash", "p.*"), "line-passages")
     repeated = places.groupBy("h").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("h")
-    nominated = places.join(repeated, "h").groupBy("_id", "_hash").agg(F.collect_set("k").alias("ks"))
-    nominated = stored(nominated.select(F.col("_id").alias("n_id"), F.col("_hash").alias("n_hash"), "ks"), "line-nominated")
+    nominated = places.join(repeated, "h").groupBy("_id", "_hash").agg(F.collect_set("span").alias("spans"))
+    nominated = stored(nominated.select(F.col("_id").alias("n_id"), F.col("_hash").alias("n_hash"), "spans"), "line-nominated")
 
     # Equal bytes meet here; the first place of each stays.
-    nominees = lambda lines, hashes, chunks: F.transform("ks", lambda k: F.struct(k.alias("k"), _joined(lines, F.get(chunks, k)).alias("chunk")))
-    bytes_of = texts.join(nominated, same("n")).select("_id", "_hash", F.explode(_chunked(F.col("_text"), nominees)).alias("c"))
-    bytes_of = bytes_of.select(F.struct("_id", "_hash", "c.k").alias("place"), "c.chunk")
-    kept = bytes_of.groupBy("chunk").agg(F.min("place").alias("place")).select("place.*")
-    kept = kept.groupBy("_id", "_hash").agg(F.collect_set("k").alias("stay"))
+    nominees = lambda lines: F.transform("spans", lambda s: F.struct(s.alias("span"), F.array_join(_within(lines, s), "\n").alias("passage")))
+    bytes_of = texts.join(nominated, same("n")).select("_id", "_hash", F.explode(_let(_lines(F.col("_text")), nominees)).alias("p"))
+    bytes_of = bytes_of.select(F.struct("_id", "_hash", "p.span").alias("place"), "p.passage")
+    kept = bytes_of.groupBy("passage").agg(F.min("place").alias("place")).select("place.*")
+    kept = kept.groupBy("_id", "_hash").agg(F.collect_set("span").alias("stay"))
     kept = kept.select(F.col("_id").alias("k_id"), F.col("_hash").alias("k_hash"), "stay")
     gone = nominated.join(kept, F.col("n_id").eqNullSafe(F.col("k_id")) & (F.col("n_hash") == F.col("k_hash")), "left")
     gone = gone.select(
-        F.col("n_id").alias("g_id"), F.col("n_hash").alias("g_hash"), F.array_except("ks", F.coalesce("stay", F.array().cast("array<int>"))).alias("_gone")
+        F.col("n_id").alias("g_id"), F.col("n_hash").alias("g_hash"), F.array_except("spans", F.coalesce("stay", F.array().cast("array<bigint>"))).alias("_gone")
     ).where(F.size("_gone") > 0)
 
     joined = documents.select("*", *key).join(gone, same("g"), "left")
 
-    def shortened(lines: Column, hashes: Column, chunks: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.col("_gone"))
-        rest = F.array_join(F.transform(staying, lambda k: _joined(lines, F.get(chunks, k))), "\n")
-        return F.struct(rest.alias("text"), F.aggregate("_gone", F.lit(0), lambda a, k: a + F.get(chunks, k)["n"]).alias("n"))
+    def shortened(lines: Column) -> Column:
+        cut = F.flatten(F.transform("_gone", lambda s: F.sequence(_first(s), _last(s))))
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        rest = lambda own: F.struct(F.array_join(F.transform(own, lambda i: F.get(lines, i)), "\n").alias("text"), (F.size(lines) - F.size(own)).alias("n"))
+        return _let(staying, rest)
 
     # Only texts that lose something are cut up again.
-    cut = joined.withColumn("_cut", F.when(F.col("_gone").isNotNull(), _chunked(F.col("text"), shortened)))
+    cut = joined.withColumn("_cut", F.when(F.col("_gone").isNotNull(), _let(_lines(F.col("text")), shortened)))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.col("_cut.text"))
     columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
     return cut.select(*columns, F.coalesce("_cut.n", F.lit(0)).cast("bigint").alias("n_removed"))

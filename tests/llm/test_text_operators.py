@@ -143,6 +143,17 @@ def test_repeated_paragraphs_go_and_short_lines_stay(spark):
     assert [found[i].text for i in range(4)] == [rows[0][1]] + [t.replace(paragraph + "\n", "") for _, t in rows[1:]]
 
 
+def test_passages_of_few_short_lines_go_whole(spark):
+    # Made-up passages of 2 to 7 lines, some with blank lines inside, each in two texts with other neighbours.
+    shared = [prose(40 + i, 12 * (2 + i % 6)).replace("\n", "\n\n" if i % 5 == 0 else "\n") for i in range(30)]
+    own = [[prose(100 + 4 * i + k, 24) for k in range(4)] for i in range(30)]
+    rows = [(i, "\n".join([own[i][0], shared[i], own[i][1]])) for i in range(30)] + [(100 + i, "\n".join([own[i][2], shared[i], own[i][3]])) for i in range(30)]
+    found = by_id(line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [found[i].text for i in range(30)] == [text for _, text in rows[:30]]
+    assert [found[100 + i].text.split("\n") for i in range(30)] == [(o[2] + "\n" + o[3]).split("\n") for o in own]
+    assert [found[100 + i].n_removed for i in range(30)] == [len(s.split("\n")) for s in shared]
+
+
 def test_mix_meets_targets(spark, empty):
     rows = [(i, "w " * (1 + i * 7 % 90), ["a", "b", "c", None][i % 4]) for i in range(400)] + [(900, None, "a"), (901, "", "d")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")

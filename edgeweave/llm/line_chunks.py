@@ -1,10 +1,12 @@
 """Removing passages of several lines that repeat anywhere in the corpus.
 
 A text is covered with small passages: every long line, which is a paragraph of
-its own, and every two neighbouring shorter lines. A longer passage that occurs
-again repeats in each of the small ones it is made of, so all its lines are
-found, wherever it begins and whatever stands around it. Small passages that
-occur again are removed from all places but the first.
+its own, every two neighbouring shorter lines, and every shorter line between
+paragraphs together with these. A longer passage that occurs again repeats in
+each of the small ones it is made of, so its lines are found, wherever it begins
+and whatever stands around it. The ends of a text count as paragraphs, so
+nothing is left of a copy of a whole text. Small passages that occur again are
+removed from all places but the first.
 
 Hashes only nominate. The texts of nominated passages are then grouped by their
 bytes, and one goes only if an earlier one has exactly the same bytes.
@@ -57,8 +59,11 @@ def _passages(text: Column) -> Column:
         return _let(F.filter(described, lambda x: x["filled"]), lambda filled: F.filter(F.transform(filled, lambda x, j: span(filled, x, j)), lambda s: s.isNotNull()))
 
     def span(filled: Column, line: Column, j: Column) -> Column:
-        after = F.get(filled, j + 1)
-        return F.when(line["long"], _span(line["i"], line["i"])).when(~after["long"], _span(line["i"], after["i"]))
+        before, after = F.get(filled, j - 1), F.get(filled, j + 1)
+        # Between paragraphs or ends; a line that is all of its text repeats singly.
+        alone = F.coalesce(before["long"], F.lit(True)) & (F.size(filled) > 1)
+        around = _span(F.coalesce(before["i"], line["i"]), F.coalesce(after["i"], line["i"]))
+        return F.when(line["long"], _span(line["i"], line["i"])).when(~after["long"], _span(line["i"], after["i"])).when(alone, around)
 
     def hashed(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
@@ -74,9 +79,11 @@ def drop_repeated_chunks(documents: DataFrame) -> DataFrame:
     text shortened, and n_removed is added: the number of lines cut. "First" is
     the smallest doc_id (null before all), then the earliest place. Rows that
     share doc_id and text are one document and stay alike. A null text stays
-    null, an empty one empty; an empty table gives an empty result. Shorter
-    lines that repeat singly stay, also beside a repeated paragraph. Of a short
-    line that stands three or more times in a row, one is left.
+    null, an empty one empty; an empty table gives an empty result. Of a copy of
+    a whole text at most blank lines are left, unless it is one short line.
+    Shorter lines that repeat singly stay, also at the edge of a repeated
+    passage where a paragraph is their only neighbour in it. Of a short line
+    that stands three or more times in a row, one is left.
     """
     key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")]
     texts = documents.where(F.col("text").isNotNull()).select(*key, F.col("text").alias("_text"))

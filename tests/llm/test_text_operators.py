@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from edgeweave.llm import jaccard, licenses, line_chunks, mixing, neighbours, quality_rules, repeats, token_chunks, url_rules, weak_labels
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, words string, v string"
@@ -154,6 +155,17 @@ def test_passages_of_few_short_lines_go_whole(spark):
     assert [found[100 + i].n_removed for i in range(30)] == [len(s.split("\n")) for s in shared]
 
 
+def test_nothing_is_left_of_copies_of_whole_texts(spark):
+    short, long = [prose(300 + i, 6) for i in range(5)], [prose(310 + i, 60).replace("\n", " ") for i in range(3)]
+    whole = ["\n".join(x) for x in ([short[0], long[0]], [long[1], short[1]], [short[2], long[2], short[3], long[0], short[4]], [long[1], "", short[0], "", long[2], ""])]
+    rows = [(i, t) for i, t in enumerate(whole)] + [(10 + i, t) for i, t in enumerate(whole)] + [(20, short[0]), (21, short[0])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("n_chars", F.char_length("text").cast("bigint"))
+    found = by_id(line_chunks.drop_repeated_chunks(docs))
+    assert [found[10 + i].text.strip("\n") for i in range(4)] == [""] * 4
+    assert found[20].text == found[21].text == short[0]
+    assert {r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()} == {0, 1, 2, 3, 20, 21}
+
+
 def test_mix_meets_targets(spark, empty):
     rows = [(i, "w " * (1 + i * 7 % 90), ["a", "b", "c", None][i % 4]) for i in range(400)] + [(900, None, "a"), (901, "", "d")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")

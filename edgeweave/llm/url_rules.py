@@ -37,12 +37,16 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(split(host, r"\.", "host:"), split(path, "/", "path:")))
 
 
-def mine_rules(labelled: DataFrame, support: float, confidence: float, least_pages: int) -> DataFrame:
+def mine_rules(labelled: DataFrame, confidence: float, least_pages: int) -> DataFrame:
     """(rule, tokens, key) from labelled pages (tokens, bad); key is the rule's rarest token."""
-    baskets = labelled.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")).where(F.size("items") > 0)
-    baskets = stored(baskets, "url-baskets")
-    # A few pages that agree by chance are no rule.
-    support = min(1.0, max(support, least_pages / max(baskets.count(), 1)))
+    labelled = stored(labelled.select("tokens", "bad", F.monotonically_increasing_id().alias("row")), "url-labelled")
+    each = labelled.select("row", "bad", F.explode("tokens").alias("token"))
+    # A token of fewer bad pages is in no rule, and the search grows with the tokens it gets.
+    useful = each.where("bad").groupBy("token").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages).select("token")
+    baskets = each.join(useful, "token").groupBy("row", "bad").agg(F.collect_list("token").alias("tokens"))
+    baskets = stored(baskets.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")), "url-baskets")
+    # FP-growth takes a share and rounds the pages up, so half a page less is exact.
+    support = min(1.0, (least_pages - 0.5) / max(baskets.count(), 1))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     found = model.associationRules.where(F.array_contains("consequent", BAD)).select(F.array_sort("antecedent").alias("tokens"))
     found = found.withColumn("rule", F.array_join("tokens", " "))
@@ -51,22 +55,22 @@ def mine_rules(labelled: DataFrame, support: float, confidence: float, least_pag
     return stored(found.join(rarest, "rule"), "url-rules")
 
 
-def judge_urls(pages: DataFrame, bad_pages: DataFrame, support: float = 0.001, confidence: float = 0.8, least_pages: int = 10) -> DataFrame:
+def judge_urls(pages: DataFrame, bad_pages: DataFrame, confidence: float = 0.8, least_pages: int = 10) -> DataFrame:
     """A verdict, allow or block, for every page.
 
     ``pages`` needs page_id and url, ``bad_pages`` page_id and bad (boolean) for
     the pages that have a label; other columns are ignored. Returns a row per
     row: page_id, host, path, rule (the written rule that decides, or null),
     verdict and mined (the mined rule that fits best, or null). Where no written
-    rule fits, a page is blocked if a mined one does. A mined rule holds for at
-    least ``support`` of the labelled pages and ``least_pages`` of them, of which
-    ``confidence`` or more are bad. A null url has an empty
-    host and path and is allowed. Without labels nothing is mined. An empty
+    rule fits, a page is blocked if a mined one does. A mined rule fits at least
+    ``least_pages`` bad pages, however many are labelled, and a share of
+    ``confidence`` or more of the labelled pages it fits are bad. A null url has
+    an empty host and path and is allowed. Without labels nothing is mined. An empty
     table gives an empty result.
     """
     host, path = _host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    mined = mine_rules(parts.join(bad_pages.where(F.col("bad").isNotNull()).select("page_id", "bad"), "page_id"), support, confidence, least_pages)
+    mined = mine_rules(parts.join(bad_pages.where(F.col("bad").isNotNull()).select("page_id", "bad"), "page_id"), confidence, least_pages)
 
     # Equal URLs are matched once, whatever number of pages has them.
     tokens = parts.select("host", "path", "tokens").distinct()

@@ -214,6 +214,15 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), bad).count() == 0
 
 
+def test_url_rules_need_the_same_pages_in_a_large_table(spark):
+    # Made up: one host has 20 labelled pages, all bad, beside 40,000 good ones elsewhere.
+    url = F.when(F.col("id") < 30, F.concat(F.lit("http://casino.org/"), "id")).otherwise(F.concat(F.lit("http://site"), F.col("id") % 900, F.lit(".org/"), "id"))
+    pages = spark.range(40_000).select(F.col("id").alias("page_id"), url.alias("url"))
+    labels = pages.where("page_id < 20 or page_id >= 30").select("page_id", (F.col("page_id") < 20).alias("bad"))
+    blocked = url_rules.judge_urls(pages, labels).where("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in blocked) == list(range(30))
+
+
 def test_neighbours_find_nine_tenths(spark):
     pick = np.random.default_rng(5)
     x = pick.normal(size=(1500, 32)).astype("float32")

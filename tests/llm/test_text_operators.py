@@ -82,6 +82,19 @@ def test_quality_rules(spark, documents, empty, texts):
     assert quality_rules.judge(empty, trusted).count() == 0
 
 
+def test_quality_threshold_fits_texts_held_out_from_the_trusted(spark):
+    # Made up: every fifth text has some junk words that no trusted text has. One in ten is trusted.
+    pick = random.Random(4)
+    mixed = lambda i: " ".join(f"junk{pick.randrange(5)}" if i % 5 == 0 and k % 16 == 0 else f"word{pick.randrange(10)}" for k in range(200))
+    docs = spark.createDataFrame([(i, mixed(i)) for i in range(400)], "doc_id bigint, text string")
+    found = by_id(quality_rules.judge(docs, docs.where("doc_id % 10 = 1")))
+    assert not any(found[i].kept for i in range(0, 400, 5))
+    held_out = [found[i].kept for i in range(400) if i % 5 and i % 10 != 1]
+    assert sum(held_out) >= 0.9 * len(held_out)
+    # Nothing trusted: the counts alone decide.
+    assert all(r.kept for r in quality_rules.judge(docs, docs.limit(0)).collect())
+
+
 def test_weak_labels_hold_on_texts_with_known_quality(spark, empty):
     # Made up: every fourth text is spoilt in one of three ways.
     spoil = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", "*** "), lambda t: " ".join(w for w in t.split() for _ in range(10))]

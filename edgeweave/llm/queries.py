@@ -50,10 +50,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL. The number in a page's path names the document whose label it takes."""
+    """Allow or block every page by its URL. The number in a page's path names the document whose label it takes; poor and toxic ones are bad."""
     pages = table(spark, folder, "pages")
     named = pages.select("page_id", F.expr(r"try_cast(regexp_extract(url, '/([0-9]+)', 1) as bigint)").alias("doc_id"))
-    labels = table(spark, folder, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    labels = table(spark, folder, "labels").select("doc_id", F.expr("quality = 0 or toxic = 1").alias("bad"))
     return judge_urls(pages, named.join(labels, "doc_id").select("page_id", "bad"))
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from edgeweave.llm import jaccard, licenses, line_chunks, mixing, neighbours, quality_rules, repeats, token_chunks, url_rules, weak_labels
+from edgeweave.llm import jaccard, licenses, line_chunks, mixing, neighbours, quality_rules, queries, repeats, token_chunks, url_rules, weak_labels
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, words string, v string"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -236,6 +236,15 @@ def test_url_rules_need_the_same_pages_in_a_large_table(spark):
     assert sorted(r.page_id for r in blocked) == list(range(30))
 
 
+def test_hosts_of_well_written_toxic_pages_are_blocked(spark, scratch):
+    # Made up: all documents are of good quality, and those of one host are toxic.
+    host = F.when(F.col("id") % 2 == 0, "http://spite.org/").otherwise("http://kind.org/")
+    spark.range(60).select(F.col("id").alias("page_id"), F.concat(host, "id").alias("url")).write.parquet(f"{scratch}/pages.parquet")
+    spark.range(40).selectExpr("id as doc_id", "1 as quality", "int(id % 2 = 0) as toxic").write.parquet(f"{scratch}/labels.parquet")
+    found = queries.url_verdicts(spark, scratch).collect()
+    assert all(r.verdict == ("block" if r.page_id % 2 == 0 else "allow") for r in found) and len(found) == 60
+
+
 def test_neighbours_find_nine_tenths(spark):
     pick = np.random.default_rng(5)
     x = pick.normal(size=(1500, 32)).astype("float32")

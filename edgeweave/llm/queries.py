@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeweave.llm.alignment import align
 from edgeweave.llm.common import table
 from edgeweave.llm.jaccard import near_duplicates
 from edgeweave.llm.licenses import find_licenses
@@ -25,11 +26,12 @@ from edgeweave.llm.url_rules import judge_urls
 from edgeweave.llm.weak_labels import classify
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer, by default the byte-level BPE, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
@@ -91,3 +93,8 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is taken so that sources come out at their weights."""
     return mix(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over one another in every document."""
+    return align(table(spark, folder, "documents"), tokenizer_file(), tokenizer_file(PIECES))

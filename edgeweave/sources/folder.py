@@ -1,4 +1,4 @@
-"""Reading a raw input folder: the catalog file and the edge-list files it names.
+"""Reading a raw input folder: the catalog file, then only the edge-list files it selects.
 
 A raw folder holds ``networks.txt<suffix>`` (the catalog, tab-separated with
 a header) and one ``<file_name><suffix>`` per network, next to copies under
@@ -7,12 +7,13 @@ it into the job's three inputs (catalog, listing, lines), the same tables
 :mod:`edgeweave.sources.tables` reads, so every job and query runs on a raw
 folder as well.
 
-The edge files are read once, as text, by one distributed scan. Each file's
-first line is its header; it is told apart from the data lines inside the
-scan's own tasks, which read every file split front to back, so no second
-pass or shuffle is needed. The marked lines are written once as Parquet to a
-stage folder, and the job then reads that columnar copy: the compressed text
-is decompressed a single time, however many jobs follow.
+The catalog is read first. Its file names prune the scan while it is planned, so
+that other files are listed but never opened: a trial run of ten networks costs ten
+files, and a damaged file outside the selection does no harm. Each selected file
+is read once, front to back by one task, which marks its first line as the header.
+The marked lines are written once as Parquet to a stage folder, and the job then
+reads that columnar copy: the compressed text is decompressed a single time,
+however many jobs follow.
 
 Spark skips files whose names start with ``_`` or ``.`` when it lists a
 folder, so bookkeeping files such as ``_SUCCESS`` never appear in the listing.
@@ -21,18 +22,18 @@ folder, so bookkeeping files such as ``_SUCCESS`` never appear in the listing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeweave import schemas
-from edgeweave.session import BROADCAST_ROW_LIMIT, bounded
+from edgeweave.functions.rules import strip_suffix
+from edgeweave.operators.catalog import CATALOG_FILE, check_catalog, first_files
+from edgeweave.session import bounded
 from edgeweave.sources.tables import Inputs
 
-# Base name of the catalog file, before the compression suffix.
-CATALOG_FILE = "networks.txt"
-
 # Header line the catalog file must carry: its five columns joined by tabs.
 CATALOG_HEADER = "File_Name\tNetwork_Group_Name\tNetwork_Name\tSource\tPubmed_ID"
 
@@ -41,6 +42,10 @@ BYTE_ORDER_MARK = "﻿"
 
 MARKED = "path string, is_header boolean, value string"
 
+# Lines are read as columns of a table with one column. This character would start a second one;
+# a line that has it is taken from the column for malformed rows instead, which holds it whole.
+NO_SEPARATOR = "\x01"
+
 
 def stored_name(encoded) -> F.Column:
     """A file's stored name from Spark's URL-encoded ``_metadata.file_name``.
@@ -57,50 +62,51 @@ def base_name(path) -> F.Column:
 
 
 def _mark_first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Mark the first line of every file whose first split this task reads.
-
-    A task reads each of its file splits from start to end, so the first row
-    it sees of a split starting at byte 0 is that file's first line. Files
-    already seen in an earlier batch of the same task are remembered.
-    """
+    """Mark the first line of every file. A task reads its files whole, one after another."""
     seen: set[str] = set()
     for pdf in batches:
-        at_start = pdf["block_start"] == 0
-        first = at_start & ~pdf["path"].duplicated(keep="first") & ~pdf["path"].isin(seen)
-        seen.update(pdf.loc[at_start, "path"].unique())
+        first = ~pdf["path"].duplicated(keep="first") & ~pdf["path"].isin(seen)
+        seen.update(pdf["path"].unique())
         yield pd.DataFrame({"path": pdf["path"], "is_header": first, "value": pdf["value"]})
 
 
-def scan_lines(spark: SparkSession, raw_dir: str, suffix: str | None = None) -> DataFrame:
-    """Every line of the folder's files as (path, is_header, value).
+def scan_lines(spark: SparkSession, raw_dir: str, names: list[str]) -> DataFrame:
+    """Every line of the folder's files called ``names`` as (path, is_header, value).
 
-    ``suffix`` limits the scan to files ending with it; None reads every file.
+    Other files are not opened; names without a file are passed over. A carriage
+    return that ends a line is dropped, and so are lines without characters. Everything
+    else stays as stored, a leading byte-order mark included: Spark's readers drop it
+    from UTF-8 text, so the bytes are read as single-byte letters and put back.
     """
-    reader = spark.read
-    if suffix:
-        reader = reader.option("pathGlobFilter", "*" + suffix)
-    text = reader.text(raw_dir).select(
-        stored_name(F.col("_metadata.file_name")).alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        "value",
-    )
-    return text.mapInPandas(_mark_first_lines, MARKED)
+    reader = spark.read.schema("value string, whole string").option("columnNameOfCorruptRecord", "whole")
+    reader = reader.options(multiLine=True, lineSep="\n", sep=NO_SEPARATOR, quote="", encoding="ISO-8859-1")
+    line = F.encode(F.coalesce("whole", "value"), "ISO-8859-1").cast("string")
+    text = reader.csv(raw_dir).select(stored_name(F.col("_metadata.file_name")).alias("path"), line.alias("value"))
+    value = F.when(F.col("value").endswith("\r"), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    text = text.where(F.col("path").isin(names)).withColumn("value", value)
+    return text.where("value <> ''").mapInPandas(_mark_first_lines, MARKED)
 
 
 def split_cells(value) -> list:
-    """gene_a, gene_b and weight text from a tab-separated line.
+    """gene_a, gene_b and weight text from a tab-separated line, for the job.
 
-    Missing cells are null. Cells past the third stay in the weight text, so
-    an over-long line is rejected for its weight.
+    Missing cells and empty gene ids are null. Cells past the third stay in the
+    weight text, so an over-long line is rejected for its weight.
     """
     cells = F.split(value, "\t", 3)
     return [
-        cells.getItem(0).alias("gene_a"),
-        F.when(F.size(cells) >= 2, cells.getItem(1)).alias("gene_b"),
-        F.when(F.size(cells) >= 3, cells.getItem(2)).alias("weight"),
+        F.nullif(F.get(cells, F.lit(0)), F.lit("")).alias("gene_a"),
+        F.nullif(F.get(cells, F.lit(1)), F.lit("")).alias("gene_b"),
+        F.get(cells, F.lit(2)).alias("weight"),
     ]
 
 
+def raw_cells(value) -> list:
+    """The number of a line's tab-separated cells, and the first three exactly as stored; a lacking one is null."""
+    cells = F.split(value, "\t", -1)
+    return [F.size(cells).alias("cells"), *[F.get(cells, F.lit(i)).alias(c) for i, c in enumerate(("gene_a", "gene_b", "weight"))]]
+
+
 def list_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """(path, modified_at) of every visible file in the folder; contents are not read."""
     files = spark.read.format("binaryFile").load(raw_dir).select("path", "modificationTime")
@@ -136,38 +142,55 @@ def parse_catalog(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return out.select(*[f.name for f in schemas.CATALOG.fields])
 
 
-def read_folder(spark: SparkSession, raw_dir: str, stage: str, suffix: str | None = None) -> Inputs:
-    """The job's inputs from a raw folder, through a Parquet copy in ``stage``.
+@dataclass(frozen=True)
+class Folder:
+    """A raw folder after its selected files were read: the selected catalog rows, all files stored, and the marked lines."""
+
+    catalog: DataFrame
+    files: DataFrame
+    marked: DataFrame
+    rows: int
 
-    ``stage`` must be a new folder on shared storage. The catalog file is read
-    with ``suffix`` (default ``.gz``); edge files are limited to ``suffix`` when
-    one is given, else every file is read. The listing keeps each visible
-    file with its first line as ``header_line``.
+
+def scan_folder(spark: SparkSession, raw_dir: str, stage: str, suffix: str = ".gz", max_files: int = 0, check: bool = True) -> Folder:
+    """Read the catalog, then the files of its first ``max_files`` rows (0: all), into ``stage``.
+
+    ``stage`` must be a new folder on shared storage. A catalog whose file names
+    are not a usable key is an error before any edge file is opened; without ``check``
+    a file named twice is read once. Rows without a stored file count toward ``max_files``.
     """
-    root = raw_dir.rstrip("/")
-    stage = stage.rstrip("/")
-    catalog_suffix = suffix if suffix is not None else ".gz"
-    catalog_lines = scan_lines(spark, f"{root}/{CATALOG_FILE}{catalog_suffix}")
-    parse_catalog(spark, catalog_lines).coalesce(1).write.mode("errorifexists").parquet(f"{stage}/networks")
+    root, stage = raw_dir.rstrip("/"), stage.rstrip("/")
+    lines = scan_lines(spark, root, [CATALOG_FILE + suffix])
+    parse_catalog(spark, lines).coalesce(1).write.mode("errorifexists").parquet(f"{stage}/networks")
     catalog = spark.read.schema(schemas.CATALOG).parquet(f"{stage}/networks")
+    rows = check_catalog(catalog) if check else catalog.count()
+    selected = first_files(catalog, max_files)
+    # One name per network; the scan's planning needs them.
+    names = [r.file_name + suffix for r in selected.where("file_name is not null").select("file_name").distinct().collect()]
+    scan_lines(spark, root, names).write.mode("errorifexists").parquet(f"{stage}/lines")
+    return Folder(selected, list_files(spark, root), spark.read.schema(MARKED).parquet(f"{stage}/lines"), rows)
+
 
-    # The catalog file's rows are not edge lines; only its first line is kept, for the listing.
-    catalog_rows = (F.col("path") == F.lit(CATALOG_FILE + catalog_suffix)) & ~F.col("is_header")
-    scan_lines(spark, root, suffix).where(~catalog_rows).write.mode("errorifexists").parquet(f"{stage}/lines")
-    marked = spark.read.schema(MARKED).parquet(f"{stage}/lines")
-    lines = marked.where(~F.col("is_header")).select("path", *split_cells("value"))
-    headers = marked.where("is_header").select("path", F.col("value").alias("header_line"))
+def folder_cells(folder: Folder, suffix: str = ".gz") -> DataFrame:
+    """Each line read, as stored: file_name, whether it is the file's header, its number of cells and the first three."""
+    return folder.marked.select(strip_suffix("path", suffix).alias("file_name"), F.col("is_header").alias("header"), *raw_cells("value"))
 
-    listing = list_files(spark, root)
-    if suffix:
-        listing = listing.where(F.col("path").endswith(suffix))
-    n_files = listing.limit(BROADCAST_ROW_LIMIT + 1).count()
-    # A file has at most one first line, so the headers are no more than the files.
-    listing = listing.join(bounded(headers, rows=n_files), "path", "left")
-    return Inputs(catalog, listing.select(*[f.name for f in schemas.LISTING.fields]), lines)
+
+def read_folder(spark: SparkSession, raw_dir: str, stage: str, suffix: str = ".gz", max_files: int = 0) -> Inputs:
+    """The job's inputs from a raw folder, through a Parquet copy in ``stage`` (see :func:`scan_folder`).
+
+    The catalog holds the selected rows only, so a job over all of them is the
+    trial run. The listing has every visible file; ``header_line`` is null for files not read.
+    """
+    folder = scan_folder(spark, raw_dir, stage, suffix, max_files)
+    lines = folder.marked.where(~F.col("is_header")).select("path", *split_cells("value"))
+    headers = folder.marked.where("is_header").select("path", F.col("value").alias("header_line"))
+    # At most one header per selected catalog row.
+    listing = folder.files.join(bounded(headers, rows=folder.rows), "path", "left")
+    return Inputs(folder.catalog, listing.select(*[f.name for f in schemas.LISTING.fields]), lines)
 
 
-def stage_folder(spark: SparkSession, raw_dir: str, stage: str, suffix: str | None = None) -> str:
+def stage_folder(spark: SparkSession, raw_dir: str, stage: str, suffix: str = ".gz", max_files: int = 0) -> str:
     """Stage a raw folder as the three input tables in ``stage``.
 
     Writes ``networks.parquet``, ``input_files.parquet`` and
@@ -175,7 +198,7 @@ def stage_folder(spark: SparkSession, raw_dir: str, stage: str, suffix: str | No
     :func:`edgeweave.sources.tables.read_inputs` reads, and returns ``stage``.
     """
     stage = stage.rstrip("/")
-    inputs = read_folder(spark, raw_dir, f"{stage}/_scan", suffix)
+    inputs = read_folder(spark, raw_dir, f"{stage}/_scan", suffix, max_files)
     inputs.catalog.coalesce(1).write.parquet(f"{stage}/networks.parquet")
     inputs.listing.coalesce(1).write.parquet(f"{stage}/input_files.parquet")
     inputs.lines.write.parquet(f"{stage}/interactions.parquet")

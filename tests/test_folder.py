@@ -8,8 +8,10 @@ import os
 
 import pytest
 
+from edgeweave.operators.catalog import CatalogError
+from edgeweave.operators.lines import enriched_edges
 from edgeweave.plans.job import integrate, read_output
-from edgeweave.sources.folder import read_folder, stage_folder
+from edgeweave.sources.folder import folder_cells, read_folder, scan_folder, stage_folder
 from edgeweave.sources.tables import read_inputs
 from tests.helpers import bag, small_folder
 
@@ -54,20 +56,13 @@ def folders(spark, tmp_path_factory):
     return tables, raw, str(base)
 
 
-def visible(rows):
-    """Listing rows as read from the files: Spark hides names starting with
-    ``_`` or ``.``, Hadoop's line reader drops a leading byte-order mark, and
-    the catalog file's first line is its full header."""
-    out = []
-    for path, modified_at, header in rows:
-        if path.startswith(("_", ".")):
-            continue
-        if path == "networks.txt.gz":
-            header = CATALOG_HEADER
-        elif header is not None and header.startswith("\ufeff"):
-            header = header[1:]
-        out.append((path, modified_at, header))
-    return out
+def visible(rows, read):
+    """Listing rows of a raw folder: Spark hides names starting with ``_`` or
+    ``.``, and only files that were read have a header."""
+    return [(path, at, header if path in read else None) for path, at, header in rows if not path.startswith(("_", "."))]
+
+
+LISTED = {"a.txt.gz", "b.txt.gz", "d.txt.gz", "e.txt.gz"}
 
 
 def test_folder_gives_the_tables(spark, folders):
@@ -75,16 +70,51 @@ def test_folder_gives_the_tables(spark, folders):
     got = read_folder(spark, raw, base + "/stage-all")
     want = read_inputs(spark, tables)
     assert bag(got.catalog.collect()) == bag(want.catalog.collect())
-    assert bag(got.listing.collect()) == bag(visible(want.listing.collect()))
-    assert bag(got.lines.collect()) == bag(want.lines.collect())
+    assert bag(got.listing.collect()) == bag(visible(want.listing.collect(), LISTED))
+    assert bag(got.lines.collect()) == bag(r for r in want.lines.collect() if r.path in LISTED)
 
 
-def test_suffix_limits_the_edge_files(spark, folders):
+def test_only_selected_files_are_opened(spark, folders, tmp_path):
+    """Every file outside the first two catalog rows is replaced by one that can't be decompressed."""
     tables, raw, base = folders
-    got = read_folder(spark, raw, base + "/stage-gz", suffix=".gz")
-    paths = {r.path for r in got.lines.select("path").distinct().collect()}
-    assert paths == {"a.txt.gz", "b.txt.gz", "d.txt.gz", "x.txt.gz"}
-    assert all(r.path.endswith(".gz") for r in got.listing.collect())
+    damaged = tmp_path / "raw"
+    damaged.mkdir()
+    for name in os.listdir(raw):
+        good = name in ("networks.txt.gz", "a.txt.gz")
+        (damaged / name).write_bytes(open(os.path.join(raw, name), "rb").read() if good else b"\x1f\x8bdamaged")
+    inputs = read_folder(spark, str(damaged), str(tmp_path / "stage"), max_files=2)
+    result = integrate(spark, inputs, str(tmp_path / "out"))
+    assert bag(read_output(spark, result.output).collect()) == bag(r for r in enriched_edges(read_inputs(spark, tables)).collect() if r.file_name == "a.txt")
+    assert [r.file_name for r in spark.read.parquet(result.missing).collect()] == ["c.txt"]
+    assert {r.reason for r in spark.read.parquet(result.quarantine).collect()} == {"missing_cell", "bad_weight"}
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_folder(spark, str(damaged), str(tmp_path / "stage-all"))
+
+
+def test_odd_names_and_lines(spark, tmp_path):
+    name = "a b[1]+5%é.txt"
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "networks.txt.bz2").write_bytes(bz2.compress(f"{CATALOG_HEADER}\r\n{name}\tG\t\tS\t012\r\n".encode()))
+    body = '\ufeffGene_A\tGene_B\tWeight\r\n"x\t y \t1\r\n\r\n\n\t\t\nz\na\x01b\tc\t2\t3\n#\t\\\t'
+    (raw / f"{name}.bz2").write_bytes(bz2.compress(body.encode()))
+    folder = scan_folder(spark, str(raw), str(tmp_path / "stage"), suffix=".bz2")
+    assert [tuple(r) for r in folder.catalog.collect()] == [(name, 2, "G", None, "S", "012")]
+    assert bag(folder_cells(folder, ".bz2").collect()) == bag([
+        (name, True, 3, "\ufeffGene_A", "Gene_B", "Weight"), (name, False, 3, '"x', " y ", "1"), (name, False, 3, "", "", ""),
+        (name, False, 1, "z", None, None), (name, False, 4, "a\x01b", "c", "2"), (name, False, 3, "#", "\\", ""),
+    ])
+    inputs = read_folder(spark, str(raw), str(tmp_path / "stage-2"), suffix=".bz2")
+    good = enriched_edges(inputs, ".bz2").select("gene_a", "gene_b", "weight")
+    assert bag(good.collect()) == bag([('"x', " y ", 1.0), ("#", "\\", None)])
+
+
+def test_catalog_naming_a_file_twice_is_refused(spark, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "networks.txt.gz").write_bytes(gzip.compress(f"{CATALOG_HEADER}\na.txt\na.txt\n".encode()))
+    with pytest.raises(CatalogError, match="repeated"):
+        read_folder(spark, str(raw), str(tmp_path / "stage"), max_files=1)
 
 
 def test_job_on_the_folder_matches_the_job_on_the_tables(spark, folders):
@@ -101,7 +131,7 @@ def test_staged_folder_reads_as_tables(spark, folders):
     tables, raw, base = folders
     stage = stage_folder(spark, raw, base + "/staged")
     got = read_inputs(spark, stage)
-    assert bag(got.lines.collect()) == bag(read_inputs(spark, tables).lines.collect())
+    assert bag(got.lines.collect()) == bag(r for r in read_inputs(spark, tables).lines.collect() if r.path in LISTED)
 
 
 def test_catalog_header_is_checked(spark, tmp_path):

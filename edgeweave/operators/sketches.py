@@ -59,11 +59,11 @@ def approx_pair_count(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFram
     )
 
 
-def edge_sample(records: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A random sample: each record is kept with probability ``fraction``.
+def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A random sample of stored lines: each is kept with probability ``fraction``, equal ones independently.
 
-    A hash of the record and the seed decides, so the same records are drawn
-    however the input is split into tasks. Equal records are kept or left together.
+    A hash of the seed and the line's place (file and row) decides while the Parquet
+    files are scanned, so the same lines are drawn however the scan is split into tasks.
     """
-    draw = F.pmod(F.xxhash64(*records.columns, F.lit(seed)), F.lit(1 << 40))
-    return records.where(draw < F.lit(int(fraction * (1 << 40))))
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1 << 40))
+    return lines.where(draw < F.lit(int(fraction * (1 << 40))))

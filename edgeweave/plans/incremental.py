@@ -1,5 +1,7 @@
-"""Runs that add to an existing output: resuming a stopped run, later arrivals,
-and refreshing provenance after catalog changes.
+"""Runs that add to an existing output: resuming a stopped run, and later arrivals.
+
+For an output whose networks are replaced when their files change, see
+:mod:`edgeweave.plans.versions`.
 
 A resumable output folder holds one sub-folder per committed batch,
 ``batch=<id>``, each a complete write of gzipped JSON Lines parts. Next to it a
@@ -22,12 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from edgeweave import schemas
-from edgeweave.operators.catalog import check_catalog, file_status, merge_catalog
+from edgeweave.operators.catalog import check_catalog, file_status
 from edgeweave.operators.lines import Selection, good_edges, judged_lines, missing_files, quarantined
 from edgeweave.session import bounded
 from edgeweave.sinks.jsonl import DEFAULT_MAX_OUTPUT_FILES, read_jsonl, write_jsonl
 from edgeweave.sources.tables import Inputs
 
+# A run that found nothing to do has a row without batch and file_name.
 LEDGER_SCHEMA = "batch string, file_name string, cutoff timestamp, committed_at timestamp"
 
 # Output records as read from the folder, with the batch taken from the sub-folder name.
@@ -101,6 +104,10 @@ def run_batch(
     try:
         names = todo.where("present").count()
         if names == 0:
+            # The run itself is recorded, with its cut-off time.
+            nothing = spark.range(1).select(F.lit(None).cast("string").alias("batch"), F.lit(None).cast("string").alias("file_name"))
+            nothing = nothing.select("*", F.lit(cutoff).cast("timestamp").alias("cutoff"), F.current_timestamp().alias("committed_at"))
+            nothing.write.mode("append").parquet(ledger_path(output))
             return BatchResult(output, None, 0)
         batch = datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         judged = judged_lines(inputs, Selection(todo, rows))
@@ -139,15 +146,3 @@ def arrived_after_selector(cutoff: datetime):
         return files.where(F.col("present") & (F.col("modified_at") > F.lit(cutoff).cast("timestamp")))
 
     return select
-
-
-def refresh_records(records: DataFrame, catalog: DataFrame, updates: DataFrame) -> DataFrame:
-    """Written records with provenance from the merged catalog; records of
-    deleted networks are dropped, edge values and repeats kept.
-
-    The merged catalog has one row per network, so it is broadcast after a
-    size check and the records pass through one map-side join.
-    """
-    merged = merge_catalog(catalog, updates).select("file_name", *schemas.PROVENANCE)
-    edges = records.select("file_name", "gene_a", "gene_b", "weight")
-    return edges.join(bounded(merged), "file_name").select(*schemas.EDGE_COLUMNS)

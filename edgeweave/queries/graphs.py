@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeweave.operators import communities, evidence
 from edgeweave.operators import graph as g
 from edgeweave.queries.common import JUDGED_LINES_SQL, records_of
+from edgeweave.sources.tables import read_catalog
 
 
 def undirected_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +73,18 @@ def triangles_per_gene(spark: SparkSession, folder: str) -> DataFrame:
     return g.triangles_per_gene(records_of(spark, folder))
 
 
+def network_backbone(spark: SparkSession, folder: str) -> DataFrame:
+    return evidence.network_backbone(records_of(spark, folder))
+
+
+def evidence_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return evidence.evidence_weights(records_of(spark, folder), read_catalog(spark, folder))
+
+
+def gene_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return communities.gene_communities(records_of(spark, folder))
+
+
 _PAIRED = JUDGED_LINES_SQL + """, paired AS (
   SELECT *, least(gene_a, gene_b) AS lo, greatest(gene_a, gene_b) AS hi FROM records
 )"""
@@ -88,6 +102,18 @@ SELECT lo, hi, count(DISTINCT file_name) AS networks, count(DISTINCT network_gro
 FROM paired WHERE gene_a <> gene_b AND weight IS NOT NULL AND NOT isnan(weight) AND NOT isinf(weight)
 GROUP BY lo, hi"""
 
+NETWORK_BACKBONE_SQL = "WITH combined AS (" + COMBINED_NETWORK_SQL + """), pairs AS (SELECT * FROM combined WHERE total_weight > 0),
+totals AS (
+  SELECT gene, count(*) AS k, sum(total_weight) AS total
+  FROM (SELECT lo AS gene, total_weight FROM pairs UNION ALL SELECT hi, total_weight FROM pairs) GROUP BY gene
+), scored AS (
+  SELECT p.lo, p.hi, p.total_weight, least(
+    CASE WHEN a.k = 1 THEN 1.0 ELSE pow(1 - p.total_weight / a.total, a.k - 1) END,
+    CASE WHEN b.k = 1 THEN 1.0 ELSE pow(1 - p.total_weight / b.total, b.k - 1) END) AS significance
+  FROM pairs p JOIN totals a ON a.gene = p.lo JOIN totals b ON b.gene = p.hi
+)
+SELECT * FROM scored WHERE significance < 0.05"""
+
 GROUP_COMBINED_NETWORK_SQL = _PAIRED + """
 SELECT network_group_name, lo, hi, count(DISTINCT file_name) AS networks,
   count(*) AS edges, sum(weight) AS total_weight, max(weight) AS max_weight

@@ -16,7 +16,10 @@ from edgeweave.streaming import ingest
 
 
 def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """The table ``name`` of ``folder`` read as a stream of landing files."""
+    """The table ``name`` of ``folder``, a file or a folder of files, read as a stream of landing files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if ingest.is_folder(spark, path):
+        return ingest.read_stream(spark, path, schema)
     return ingest.read_stream(spark, folder, schema, pattern=f"{name}.parquet")
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from edgeweave import schemas
 from edgeweave.operators import catalog as cat
 from edgeweave.operators import sketches
+from edgeweave.operators.lines import enriched_edges
 from edgeweave.plans import incremental as inc
-from edgeweave.plans.job import integrate as run_job
-from edgeweave.plans.job import read_output
+from edgeweave.plans import versions
 from edgeweave.queries.common import JUDGED_LINES_SQL, SUFFIX, inputs_of, records_of
 from edgeweave.session import new_run_dir
-from edgeweave.sources.tables import read_catalog, read_catalog_updates
+from edgeweave.sources.tables import Inputs, read_catalog, read_catalog_updates
 
 MERGED_COLUMNS = ["file_name", "line_no", *schemas.PROVENANCE, "updated_at"]
 
@@ -36,16 +36,25 @@ def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_enriched_output(spark: SparkSession, folder: str) -> DataFrame:
-    """The job's output with provenance refreshed from the merged catalog,
-    written as a new folder of gzipped JSON Lines and read back."""
+    """The job's output after catalog changes: only the networks that they
+    change are written anew, deleted ones go."""
     inputs = inputs_of(spark, folder)
-    first = run_job(spark, inputs, new_run_dir(spark, "before-refresh"))
-    refreshed = inc.refresh_records(read_output(spark, first.output), inputs.catalog, read_catalog_updates(spark, folder))
     out = new_run_dir(spark, "refreshed")
-    from edgeweave.sinks.jsonl import write_jsonl
+    versions.update(spark, inputs, out, SUFFIX)
+    versions.refresh(spark, out, inputs.catalog, cat.merge_catalog(inputs.catalog, read_catalog_updates(spark, folder)))
+    return versions.read_current(spark, out)
 
-    write_jsonl(refreshed, out)
-    return read_output(spark, out)
+
+def run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """What two runs did with each file they handled. The first sees the files
+    stored up to one hour after the catalog file landed, the second all."""
+    inputs = inputs_of(spark, folder)
+    cutoff = catalog_landed_at(spark, folder) + timedelta(hours=1)
+    out = new_run_dir(spark, "reported")
+    early = inputs.listing.where(F.col("modified_at") <= F.lit(cutoff))
+    versions.update(spark, Inputs(inputs.catalog, early, inputs.lines), out, SUFFIX, cutoff)
+    versions.update(spark, inputs, out, SUFFIX, inputs.listing.agg(F.max("modified_at")).first()[0])
+    return versions.reports(spark, out)
 
 
 def resume_integration(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +71,8 @@ def resume_integration(spark: SparkSession, folder: str) -> DataFrame:
     return inc.read_batch(spark, out, resumed.batch)
 
 
-def _catalog_landed_at(spark: SparkSession, folder: str):
+def catalog_landed_at(spark: SparkSession, folder: str):
+    """When the catalog file was stored, according to the folder listing."""
     rows = (
         inputs_of(spark, folder).listing.where(F.col("path") == F.lit(cat.CATALOG_FILE + SUFFIX))
         .select("modified_at").limit(1).collect()
@@ -76,7 +86,7 @@ def incremental_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """A later run over files stored after the first run's cut-off: one hour
     after the catalog file itself landed."""
     inputs = inputs_of(spark, folder)
-    cutoff = _catalog_landed_at(spark, folder) + timedelta(hours=1)
+    cutoff = catalog_landed_at(spark, folder) + timedelta(hours=1)
     latest = inputs.listing.agg(F.max("modified_at")).first()[0]
     out = new_run_dir(spark, "arrivals")
     earlier = inc.run_batch(spark, inputs, out, lambda f: f.where(~(F.col("present") & (F.col("modified_at") > F.lit(cutoff)))), SUFFIX, cutoff)
@@ -99,7 +109,9 @@ def approx_pair_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.edge_sample(records_of(spark, folder))
+    """One in a hundred of the job's records. Lines are drawn before they are judged, so the rest is never looked at."""
+    inputs = inputs_of(spark, folder)
+    return enriched_edges(Inputs(inputs.catalog, inputs.listing, sketches.sample_lines(inputs.lines)), SUFFIX)
 
 
 _EVENTS = """WITH ev AS (SELECT DISTINCT * FROM network_updates),
@@ -144,3 +156,18 @@ WHERE file_name NOT IN (SELECT file_name FROM networks ORDER BY line_no LIMIT (S
 
 INCREMENTAL_BY_ARRIVAL_SQL = JUDGED_LINES_SQL + """SELECT r.* FROM records r JOIN files f USING (file_name)
 WHERE f.modified_at > (SELECT modified_at + INTERVAL 1 HOUR FROM input_files WHERE path = 'networks.txt.gz')"""
+
+RUN_REPORTS_SQL = JUDGED_LINES_SQL + """, cut AS (SELECT modified_at + INTERVAL 1 HOUR AS t FROM input_files WHERE path = 'networks.txt.gz'),
+counts AS (
+  SELECT file_name, count(*) FILTER (WHERE reason IS NULL) AS written, count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined
+  FROM judged GROUP BY file_name
+), handled AS (
+  SELECT f.*, f.present AND f.modified_at <= (SELECT t FROM cut) AS early FROM files f
+)
+SELECT CAST(1 AS INT) AS run, file_name, CASE WHEN NOT early THEN 'missing' WHEN status = 'ok' THEN 'ok' ELSE 'bad_header' END AS status,
+  CASE WHEN early THEN coalesce(written, 0) ELSE 0 END AS written, CASE WHEN early THEN coalesce(quarantined, 0) ELSE 0 END AS quarantined
+FROM handled LEFT JOIN counts USING (file_name)
+UNION ALL
+SELECT 2, file_name, CASE WHEN NOT present THEN 'missing' WHEN status = 'ok' THEN 'ok' ELSE 'bad_header' END,
+  coalesce(written, 0), coalesce(quarantined, 0)
+FROM handled LEFT JOIN counts USING (file_name) WHERE NOT early"""

@@ -12,9 +12,10 @@ from collections import Counter, defaultdict, deque
 import numpy as np
 import pytest
 
+from edgeweave.operators import sketches
 from edgeweave.queries import graphs, integration, updates
 from edgeweave.queries.common import records_of
-from tests.helpers import small_folder
+from tests.helpers import bag, small_folder
 
 
 @pytest.fixture(scope="module", params=["tables", "made-up"])
@@ -180,6 +181,18 @@ def test_edge_sample(spark, folder, rows):
     assert not Counter(map(norm, first)) - Counter(map(norm, rows))
 
 
+def test_equal_lines_are_sampled_independently(spark, scratch):
+    """50 different lines with 2,000 copies each: about 1,000 of 100,000 are due."""
+    lines = spark.range(100_000).selectExpr("'a.txt.gz' AS path", "concat('G', id % 50) AS gene_a", "'H' AS gene_b", "'1' AS weight")
+    lines.repartition(3).write.parquet(f"{scratch}/lines")
+    stored = spark.read.parquet(f"{scratch}/lines")
+    found = sketches.sample_lines(stored.select("path", "gene_a", "weight"))
+    assert abs(found.count() - 1000) <= 5 * 990**0.5 + 5
+    assert found.select("gene_a").distinct().count() > 40
+    assert bag(found.collect()) == bag(sketches.sample_lines(stored.select("path", "gene_a", "weight")).repartition(5).collect())
+
+
+
 def test_documents_hold_every_record_in_order(spark, folder, rows):
     docs = integration.integrate_documents(spark, folder).collect()
     assert len(docs) == len({a for _, a, *_ in rows})

@@ -174,23 +174,17 @@ def test_merge_ignores_receipt_order(spark, folder):
     assert bag(forward) == bag(backward)
 
 
-def test_refresh_drops_deleted_and_renames_changed(spark, folder, scratch):
-    inputs = read_inputs(spark, folder)
-    records = read_output(spark, integrate(spark, inputs, f"{scratch}/out").output)
-    refreshed = inc.refresh_records(records, inputs.catalog, read_catalog_updates(spark, folder)).collect()
-    assert bag(refreshed) == bag([r[:5] + ("Net B v2",) + r[6:] for r in GOOD_B])
-
-
 def test_resume_adds_exactly_the_rest(spark, folder, scratch):
     inputs = read_inputs(spark, folder)
     out = f"{scratch}/resumable"
     first = inc.run_batch(spark, inputs, out, inc.first_files_selector(2))
     second = inc.run_batch(spark, inputs, out)
-    third = inc.run_batch(spark, inputs, out)
+    third = inc.run_batch(spark, inputs, out, cutoff=T0)
     assert first.batch and second.batch and third.batch is None
     assert bag(inc.read_batch(spark, out, first.batch).collect()) == bag(GOOD_A)
     assert bag(inc.read_batch(spark, out, second.batch).collect()) == bag(GOOD_B)
     assert bag(inc.read_committed(spark, out).collect()) == bag(GOOD_A + GOOD_B)
+    assert [r.cutoff for r in inc.read_ledger(spark, out).where("batch is null").collect()] == [T0]
 
 
 def test_uncommitted_batch_is_not_read(spark, folder, scratch):
@@ -237,3 +231,12 @@ def test_stage_keeps_empty_and_null_groups_apart(spark, scratch):
     write_stage(spark.createDataFrame(rows, schemas.EDGE_RECORD), scratch + "/stage")
     assert {r.network_group_name for r in read_stage(spark, scratch + "/stage").collect()} == {"", None, "x y"}
     assert read_stage(spark, scratch + "/stage", group="").count() == 1
+
+
+def test_streams_read_tables_stored_as_folders(spark, folder):
+    from edgeweave.queries import streams
+
+    assert os.path.isdir(f"{folder}/interactions.parquet")
+    assert bag(streams.stream_ingest_edges(spark, folder).collect()) == bag(GOOD_A + GOOD_B)
+    assert sum(r.files for r in streams.stream_arrival_windows(spark, folder).collect()) == 8
+    assert {r.file_name for r in streams.stream_catalog_updates(spark, folder).collect()} == {"b.txt", "c.txt", "d.txt", "e.txt", "n.txt"}

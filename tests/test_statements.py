@@ -70,6 +70,8 @@ CASES = [
     (updates.refresh_enriched_output, updates.REFRESH_ENRICHED_OUTPUT_SQL),
     (updates.resume_integration, updates.RESUME_INTEGRATION_SQL),
     (updates.incremental_by_arrival, updates.INCREMENTAL_BY_ARRIVAL_SQL),
+    (graphs.network_backbone, graphs.NETWORK_BACKBONE_SQL),
+    (updates.run_reports, updates.RUN_REPORTS_SQL),
     (streams.stream_ingest_edges, integration.INTEGRATE_SQL),
     (streams.stream_quarantine, scans.QUARANTINE_BAD_LINES_SQL),
     (streams.stream_network_counts, streams.STREAM_NETWORK_COUNTS_SQL),

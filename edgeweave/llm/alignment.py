@@ -19,7 +19,6 @@ that keep every shuffle small:
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,11 +29,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeweave.llm.byte_bpe import byte_encoding
 from edgeweave.llm.common import stored
 from edgeweave.llm.shingles import slices
 
-# How byte-level BPE splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of text after which a block ends, so that one task can hold it; a longer text ends its block.
 BLOCK = 24 << 20
 
@@ -52,24 +50,6 @@ RESULT = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
 RESULT_DDL = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, groups string"
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that a byte-level vocabulary writes for each byte: printable ones stand for themselves, others follow from 256."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
-def byte_vocabulary(path: str) -> dict[bytes, int]:
-    """The entries of a byte-level BPE file as bytes. Its merges must come in the order of their ids."""
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
-    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
-    if merged != sorted(merged):
-        raise ValueError(f"{path}: merges and ids are in different orders")
-    letters = byte_letters()
-    return {bytes(letters[c] for c in token): i for token, i in model["vocab"].items()}
-
-
 class Side:
     """One tokenizer: how it encodes texts, and the bytes of each id."""
 
@@ -88,14 +68,11 @@ class Side:
 def sides(byte_file: str, piece_file: str) -> tuple[Side, Side, pa.Array]:
     """Both tokenizers, and all ids as digits: A's before "," and "|", then B's before "," and ";"."""
     import sentencepiece
-    import tiktoken
 
-    vocabulary = byte_vocabulary(byte_file)
+    bpe, vocabulary = byte_encoding(byte_file, special=False)
     entries = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         entries[i] = token
-    # Gives the ids of the file's own library in a fifth of the time. Special tokens are plain text here.
-    bpe = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
     model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)]

@@ -15,7 +15,6 @@ A chunk without a safe place is absorbed by the join.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeweave.llm.byte_bpe import byte_encoding
+
 # Average bytes between cuts, a power of two.
 EVERY = 512
 # Bytes of text whose ids a task remembers before it starts afresh.
@@ -32,10 +33,7 @@ REMEMBERED = 24 << 20
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
+    return byte_encoding(path, special=True)[0]
 
 
 def pieces(text: bytes) -> list[bytes]:
@@ -55,45 +53,19 @@ def pieces(text: bytes) -> list[bytes]:
     return [text[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
-def words(chunk: bytes) -> list[bytes]:
-    """Cut a new chunk at all its safe places, here also behind letters of two bytes such as é."""
-    first, *rest = chunk.split(b" ")
-    found, last = [[first]], first
-    for part in rest:
-        if last and (32 < last[-1] < 127 or len(last) > 1 and 0xC3 <= last[-2] <= 0xDF):
-            found.append([b"", part])
-        else:
-            found[-1].append(part)
-        last = part
-    return [b" ".join(f) for f in found]
-
-
 class Reuse:
-    """Encodes and decodes texts, each chunk once for as long as it is remembered.
-
-    A new chunk is put together from words, which are remembered too, so the
-    tokenizer only sees new ones.
-    """
+    """Encodes and decodes texts, each chunk once for as long as it is remembered."""
 
     def __init__(self, path: str):
-        self.tokenizer, self.known, self.words, self.size = _tokenizer(path), {}, {}, 0
+        self.tokenizer, self.known, self.size = _tokenizer(path), {}, 0
 
     def __call__(self, texts: list[bytes]) -> tuple[list[bytes], list[bytes]]:
         cut = [pieces(t) for t in texts]
         if self.size > REMEMBERED:
-            self.known, self.words, self.size = {}, {}, 0
-        chunks = {p: words(p) for p in {p for own in cut for p in own} - self.known.keys()}
-        new = list({w for own in chunks.values() for w in own} - self.words.keys())
-        for at in range(0, len(new), 256):
-            some = new[at : at + 256]
-            ids = [e.ids for e in self.tokenizer.encode_batch([p.decode() for p in some], add_special_tokens=False)]
-            back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-            for p, i, b in zip(some, ids, back):
-                self.words[p] = np.array(i, "<u4").tobytes(), b.encode()
-                self.size += len(p)
-        for chunk, own in chunks.items():
-            ids, back = zip(*[self.words[w] for w in own])
-            self.known[chunk] = b"".join(ids), b"".join(back)
+            self.known, self.size = {}, 0
+        for chunk in {p for own in cut for p in own} - self.known.keys():
+            ids = self.tokenizer.encode(chunk.decode(), allowed_special="all")
+            self.known[chunk] = np.array(ids, "<u4").tobytes(), self.tokenizer.decode_bytes(ids)
             self.size += len(chunk)
         found = [[self.known[p] for p in own] for own in cut]
         return [b"".join(i for i, _ in f) for f in found], [b"".join(b for _, b in f) for f in found]

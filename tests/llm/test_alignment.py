@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from tokenizers import Tokenizer
 
 from edgeweave.llm import alignment
+from edgeweave.llm.byte_bpe import byte_letters
 from edgeweave.llm.queries import PIECES, tokenizer_file
 
 TEXTS = [
@@ -16,7 +17,7 @@ TEXTS = [
 
 def walk(text, bpe, model):
     """Links and groups by stepping through both lists side by side."""
-    letters = alignment.byte_letters()
+    letters = byte_letters()
     ids_a, ids_b = bpe.encode(" " + text, add_special_tokens=False).ids, model.encode(text)
     a = [(i, bytes(letters[c] for c in bpe.id_to_token(i))) for i in ids_a]
     b = [(i, bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()) for i in ids_b]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeweave.llm.common import WORD, split_words, stored
+from edgeweave.session import bounded
 
 BUCKETS = 10_000
 # Parts that texts are dealt into by doc_id.
@@ -54,7 +55,8 @@ def bucket_counts(texts: DataFrame) -> DataFrame:
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: for every part, the log ratio of trusted texts outside it to the whole corpus for every bucket, both smoothed by one."""
     every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    good = documents.select("doc_id", "text").join(trusted.select("doc_id").distinct(), "doc_id")
+    # Up to a limit the trusted ids go to every task, so that the texts stay where they are.
+    good = documents.select("doc_id", "text").join(bounded(trusted.select("doc_id").distinct()), "doc_id")
     outside = [F.sum(F.when(F.col("part") != p, F.col("n"))).alias(f"good{p}") for p in range(PARTS)]
     whole = bucket_counts(documents).groupBy("bucket").agg(F.sum("n").alias("n"))
     both = every.join(bucket_counts(good).groupBy("bucket").agg(*outside), "bucket", "left").join(whole, "bucket", "left").na.fill(0)
@@ -115,6 +117,8 @@ def judge(documents: DataFrame, trusted: DataFrame, below: float = 0.005) -> Dat
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     judged = stored(judged.withColumn("base_failed", failed), "quality-scores")
     passed = judged.where("not base_failed").join(trusted.select("doc_id").distinct(), "doc_id")
-    least = passed.agg(F.percentile_approx("score", below, 10_000)).first()[0]
+    # Exact for scores of four digits, of which there are few, so reruns agree on the threshold.
+    levels = passed.groupBy(F.round("score", 4).alias("level")).agg(F.count(F.lit(1)).alias("n"))
+    least = levels.agg(F.percentile("level", below, F.col("n"))).first()[0]
     reached = F.lit(True) if least is None else F.col("score") >= least
     return judged.withColumn("kept", ~F.col("base_failed") & reached)

@@ -58,20 +58,25 @@ def evidence_weights(records: DataFrame, catalog: DataFrame, target: str = "Path
     that are exact; the driver solves one equation per kind in the catalog. A kind
     without pairs has coefficient 0. Directions, repeats and weights don't matter.
     """
-    held = with_pair(records.where("gene_a <> gene_b and network_group_name is not null")).select("lo", "hi", "network_group_name", "file_name").distinct()
-    counts = held.groupBy("lo", "hi", "network_group_name").agg(F.count(F.lit(1)).alias("x"))
+    held = with_pair(records.where("gene_a <> gene_b and network_group_name is not null")).select("lo", "hi", "network_group_name", "file_name")
+    counts = held.repartition("lo", "hi").distinct().groupBy("lo", "hi", "network_group_name").agg(F.count(F.lit(1)).alias("x"))
     other = F.col("network_group_name") != target
     # As many entries at most as the catalog has kinds.
-    rows = counts.groupBy("lo", "hi").agg(
-        F.collect_list(F.when(other, F.struct(F.col("network_group_name").alias("kind"), "x"))).alias("kinds"),
+    pairs = counts.groupBy("lo", "hi").agg(
+        F.sort_array(F.collect_list(F.when(other, F.struct(F.col("network_group_name").alias("kind"), "x")))).alias("kinds"),
         F.max((~other).cast("long")).alias("y"),
     ).where(F.size("kinds") > 0)
-
-    sums = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")).first()
-    single = rows.select("y", F.explode("kinds").alias("a"), "kinds")
-    of_kind = single.groupBy("a.kind").agg(F.count(F.lit(1)).alias("pairs"), F.sum("a.x").alias("x"), F.sum(F.col("a.x") * F.col("y")).alias("xy")).collect()
-    products = single.select("a", F.explode("kinds").alias("b")).groupBy(F.col("a.kind").alias("a"), F.col("b.kind").alias("b"))
-    products = {(r.a, r.b): r.xx for r in products.agg(F.sum(F.col("a.x") * F.col("b.x")).alias("xx")).collect()}
+    # Pairs with the same numbers count together: one pass over the records serves all sums.
+    rows = pairs.groupBy("kinds", "y").agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        n = F.col("n")
+        sums = rows.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum(n * F.col("y")).alias("y")).first()
+        single = rows.select("n", "y", F.explode("kinds").alias("a"), "kinds")
+        of_kind = single.groupBy("a.kind").agg(F.sum("n").alias("pairs"), F.sum(n * F.col("a.x")).alias("x"), F.sum(n * F.col("a.x") * F.col("y")).alias("xy")).collect()
+        products = single.select("n", "a", F.explode("kinds").alias("b")).groupBy(F.col("a.kind").alias("a"), F.col("b.kind").alias("b"))
+        products = {(r.a, r.b): r.xx for r in products.agg(F.sum(n * F.col("a.x") * F.col("b.x")).alias("xx")).collect()}
+    finally:
+        rows.unpersist()
 
     kinds = {r.kind: r for r in of_kind}
     names = sorted(kinds)

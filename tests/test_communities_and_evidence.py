@@ -100,3 +100,19 @@ def test_planted_communities_are_found(spark):
     labels = spark.createDataFrame([(g, r.community) for g, r in found.items()], "gene string, community string")
     assert modularity(pairs, labels) == pytest.approx(plain_modularity(weights, {g: r.community for g, r in found.items()}))
     assert gene_communities(edges(spark, [("f", "a", "a", 1.0, "k"), ("f", "a", "b", 0.0, "k")])).collect() == []
+
+
+def test_evidence_weights_read_the_records_once(spark):
+    rows = [("p.txt", "G1", "G2", "Pathway"), ("c.txt", "G1", "G2", "Coexpression"), ("c.txt", "G2", "G3", "Coexpression"), ("d.txt", "G3", "G2", "Predicted")]
+    schema = "file_name string, gene_a string, gene_b string, network_group_name string"
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    records = spark.createDataFrame(rows, schema)
+    found = evidence_weights(records.mapInArrow(counted, schema), records)
+    assert {r.network_group_name: r.pairs for r in found.collect()} == {"Coexpression": 2, "Predicted": 1}
+    assert read.value == len(rows)

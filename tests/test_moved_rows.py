@@ -16,3 +16,10 @@ def test_a_cap_with_a_file_for_every_core_moves_no_rows(spark):
     assert "Exchange" not in plan(capped)
     assert capped.rdd.getNumPartitions() == 16
     assert cap_partitions(rows, 2).rdd.getNumPartitions() == 2
+
+
+def test_the_combined_network_deals_its_records_out_once(spark):
+    records = spark.createDataFrame([("a.txt", "G1", "G2", 0.5, "Pathway"), ("b.txt", "G2", "G1", 0.25, "Pathway")], RECORDS)
+    found = combined_network(records)
+    assert plan(found).count("Exchange") == 1
+    assert [tuple(r) for r in found.collect()] == [("G1", "G2", 2, 1, 2, 0.75, 0.5)]

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from edgeweave import schemas
+from edgeweave.session import setting
 
 # The job's default ceiling on output part files.
 DEFAULT_MAX_OUTPUT_FILES = 128
 
+# Folders a task may write to at the same time. Up to that many, its rows needn't be sorted by folder first.
+OPEN_FOLDERS = 32
+
 # Column that names the folders of a stage.
 STAGE_FOLDER = "stage_folder"
 
@@ -58,12 +62,15 @@ def read_jsonl(spark: SparkSession, path: str, schema=schemas.EDGE_RECORD) -> Da
 def write_stage(df: DataFrame, path: str, partition_by: str = "network_group_name", mode: str = "errorifexists") -> str:
     """Write records as Parquet, one folder per value of ``partition_by``.
 
-    No shuffle: each task writes one file per group value it holds, and a
-    group holding a large share of the rows is still written by many tasks.
+    No shuffle and no sort: each task keeps one file open per group value it
+    holds, and a group holding a large share of the rows is still written by
+    many tasks. Rows of further groups, beyond OPEN_FOLDERS, are sorted.
     Folders are named by a copy of the value behind "=", because a folder name
     can't tell an empty value from null; the files keep the column itself.
     """
-    df.withColumn(STAGE_FOLDER, F.concat(F.lit("="), F.col(partition_by))).write.mode(mode).partitionBy(STAGE_FOLDER).parquet(path)
+    rows = df.withColumn(STAGE_FOLDER, F.concat(F.lit("="), F.col(partition_by)))
+    with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FOLDERS)):
+        rows.write.mode(mode).partitionBy(STAGE_FOLDER).parquet(path)
     return path
 
 

@@ -1,7 +1,16 @@
 """Writes and pair groupings move rows between tasks no more often than they must."""
 
-from edgeweave.operators.graph import combined_network
-from edgeweave.sinks.jsonl import cap_partitions
+import re
+
+from pyspark.sql import DataFrameWriter
+
+from edgeweave import schemas
+from edgeweave.operators.documents import gene_documents_nested
+from edgeweave.operators.evidence import network_backbone
+from edgeweave.operators.graph import combined_network, network_overlap, pair_support
+from edgeweave.session import fixed_layout
+from edgeweave.sinks.jsonl import cap_partitions, write_stage
+from tests.helpers import bag
 
 RECORDS = "file_name string, gene_a string, gene_b string, weight double, network_group_name string"
 
@@ -23,3 +32,13 @@ def test_the_combined_network_deals_its_records_out_once(spark):
     found = combined_network(records)
     assert plan(found).count("Exchange") == 1
     assert [tuple(r) for r in found.collect()] == [("G1", "G2", 2, 1, 2, 0.75, 0.5)]
+
+
+def test_a_stage_is_written_without_sorting_and_the_setting_is_put_back(spark, scratch, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    old, write = spark.conf.get(key), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(key)), write(self, path)))
+    records = spark.createDataFrame([("a.txt", "G1", "G2", 0.5, group, "Net", "SRC", None) for group in ("Pathway", "Predicted", None)], schemas.EDGE_RECORD)
+    write_stage(records, scratch + "/stage")
+    assert int(seen[0]) > 0 and spark.conf.get(key) == old
+    assert bag(spark.read.parquet(scratch + "/stage").select(records.columns).collect()) == bag(records.collect())

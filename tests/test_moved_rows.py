@@ -42,3 +42,16 @@ def test_a_stage_is_written_without_sorting_and_the_setting_is_put_back(spark, s
     write_stage(records, scratch + "/stage")
     assert int(seen[0]) > 0 and spark.conf.get(key) == old
     assert bag(spark.read.parquet(scratch + "/stage").select(records.columns).collect()) == bag(records.collect())
+
+
+# Made-up records: G1-G2 in three networks, G1-G3 in two, G2-G3 in one.
+SUPPORTED = [
+    ("a.txt", "G1", "G2", 0.5, "Pathway"), ("b.txt", "G2", "G1", 0.25, "Pathway"), ("c.txt", "G1", "G2", None, None),
+    ("a.txt", "G1", "G3", 0.5, "Pathway"), ("a.txt", "G3", "G1", 0.5, "Pathway"), ("b.txt", "G1", "G3", 0.5, "Pathway"), ("b.txt", "G2", "G3", 0.5, "Pathway"),
+]
+
+
+def test_the_backbone_deals_its_records_out_once(spark):
+    with fixed_layout(spark):
+        shown = plan(network_backbone(spark.createDataFrame(SUPPORTED, RECORDS)))
+    assert len(re.findall(r"[-+] Exchange .*REPARTITION_BY_COL", shown)) == 1

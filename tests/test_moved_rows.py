@@ -55,3 +55,14 @@ def test_the_backbone_deals_its_records_out_once(spark):
     with fixed_layout(spark):
         shown = plan(network_backbone(spark.createDataFrame(SUPPORTED, RECORDS)))
     assert len(re.findall(r"[-+] Exchange .*REPARTITION_BY_COL", shown)) == 1
+
+
+def test_documents_move_without_their_provenance(spark):
+    networks = [("b.txt", "Pathway", "Net B", "SRC1", "01"), ("a.txt", None, "Net A", None, None), ("c.txt", "Predicted", "Net C", "SRC2", "7")]
+    catalog = spark.createDataFrame(networks, "file_name string, network_group_name string, network_name string, source string, pubmed_id string")
+    edges = [("b.txt", "G1", "G2", 0.5), ("a.txt", "G1", "G2", float("nan")), ("a.txt", "G1", "G2", 0.5), ("a.txt", "G1", "G2", None), ("b.txt", "G1", "", 0.1), ("b.txt", "G2", "G1", 0.5), ("b.txt", "G2", "G1", 0.5)]
+    records = spark.createDataFrame(edges, "file_name string, gene_a string, gene_b string, weight double").join(catalog, "file_name")
+    found = gene_documents_nested(records, catalog)
+    assert not [line for line in plan(found).splitlines() if "Exchange hashpartitioning(gene_a" in line and "network_name" in line]
+    assert found.schema["edges"].dataType.elementType.names == schemas.DOCUMENT_EDGE_COLUMNS
+    assert bag(found.collect()) == bag(gene_documents_nested(records).collect())

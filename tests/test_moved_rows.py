@@ -66,3 +66,9 @@ def test_documents_move_without_their_provenance(spark):
     assert not [line for line in plan(found).splitlines() if "Exchange hashpartitioning(gene_a" in line and "network_name" in line]
     assert found.schema["edges"].dataType.elementType.names == schemas.DOCUMENT_EDGE_COLUMNS
     assert bag(found.collect()) == bag(gene_documents_nested(records).collect())
+
+
+def test_networks_are_compared_without_joining_all_pairs(spark):
+    found = network_overlap(spark.createDataFrame(SUPPORTED, RECORDS))
+    assert not re.search(r"Join \[lo", plan(found))
+    assert bag(found.collect()) == bag([("a.txt", "b.txt", 2, 2, 3, 2 / 3), ("a.txt", "c.txt", 1, 2, 1, 0.5), ("b.txt", "c.txt", 1, 3, 1, 1 / 3)])

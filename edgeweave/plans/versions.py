@@ -28,7 +28,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from edgeweave import schemas
 from edgeweave.operators.catalog import catalog_changes, check_catalog, file_status
 from edgeweave.operators.lines import Selection, good_edges, judged_lines, quarantined
-from edgeweave.session import bounded
+from edgeweave.session import bounded, setting
+from edgeweave.sinks.jsonl import OPEN_FOLDERS
 from edgeweave.sources.tables import Inputs
 
 # Rows without a file_name stand for the run itself.
@@ -111,7 +112,8 @@ def _write(records: DataFrame, output: str, version: str) -> None:
     """
     rows = records.select(*schemas.EDGE_COLUMNS, F.col("file_name").alias("network"), F.lit(version).alias("version"))
     writer = rows.hint("rebalance", "network").write.mode("append").partitionBy("network", "version")
-    writer.option("compression", "gzip").option("ignoreNullFields", "true").json(output)
+    with setting(records.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FOLDERS)):
+        writer.option("compression", "gzip").option("ignoreNullFields", "true").json(output)
 
 
 def _commit(spark: SparkSession, output: str, run: Run, handled: DataFrame, cutoff: datetime | None) -> Run:

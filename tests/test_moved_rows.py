@@ -72,3 +72,10 @@ def test_networks_are_compared_without_joining_all_pairs(spark):
     found = network_overlap(spark.createDataFrame(SUPPORTED, RECORDS))
     assert not re.search(r"Join \[lo", plan(found))
     assert bag(found.collect()) == bag([("a.txt", "b.txt", 2, 2, 3, 2 / 3), ("a.txt", "c.txt", 1, 2, 1, 0.5), ("b.txt", "c.txt", 1, 3, 1, 1 / 3)])
+
+
+def test_names_are_gathered_for_supported_pairs_alone(spark):
+    found = pair_support(spark.createDataFrame(SUPPORTED, RECORDS))
+    # From the result down to the records.
+    assert re.search(r"collect_list.*Filter \(networks", plan(found), re.DOTALL)
+    assert [tuple(r) for r in found.collect()] == [("G1", "G2", 3, 1, ["a.txt", "b.txt", "c.txt"])]

@@ -62,7 +62,11 @@ def positions(df: DataFrame, group: str | None, order: list, name: str = "pos",
     keys = [F.col(g).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order] + [F.col("_tie")]
     ranged = keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_tie").withColumn("_part", F.spark_partition_id())
     schema = StructType([*ranged.schema.fields, StructField("_place", LongType())])
-    numbered = ranged.mapInArrow(lambda batches: _number_runs(batches, g), schema)
+    if group is None:
+        # A partition holds one group's rows alone: the lower 33 bits of the id count them.
+        numbered = ranged.withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    else:
+        numbered = ranged.mapInArrow(lambda batches: _number_runs(batches, g), schema)
     folder = new_run_dir(spark, "positions")
     numbered.write.option("compression", "zstd").parquet(folder)
     stored = spark.read.schema(schema).parquet(folder)

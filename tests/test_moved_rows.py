@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from edgeweave import schemas
 from edgeweave.operators.documents import gene_documents_nested
 from edgeweave.operators.evidence import network_backbone
-from edgeweave.operators.graph import combined_network, network_overlap, pair_support
+from edgeweave.operators.graph import combined_network, gene_degree, network_overlap, pair_support
 from edgeweave.session import fixed_layout
 from edgeweave.sinks.jsonl import cap_partitions, write_stage
 from tests.helpers import bag
@@ -51,6 +51,12 @@ SUPPORTED = [
 ]
 
 
+def test_a_record_is_not_repeated_for_every_distinct_count(spark):
+    found = gene_degree(spark.createDataFrame([*SUPPORTED, ("d.txt", "G3", "G3", 0.1, None)], RECORDS))
+    assert "Expand" not in plan(found)
+    assert bag(found.collect()) == bag([("G1", 6, 2, 3, 1), ("G2", 4, 2, 3, 1), ("G3", 5, 2, 3, 1)])
+
+
 def test_the_backbone_deals_its_records_out_once(spark):
     with fixed_layout(spark):
         shown = plan(network_backbone(spark.createDataFrame(SUPPORTED, RECORDS)))

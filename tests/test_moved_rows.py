@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from edgeweave import schemas
 from edgeweave.operators.documents import gene_documents_nested
 from edgeweave.operators.evidence import network_backbone
-from edgeweave.operators.graph import combined_network, gene_degree, network_overlap, pair_support
+from edgeweave.operators.graph import combined_network, gene_degree, group_combined_network, network_overlap, pair_support
 from edgeweave.session import fixed_layout
 from edgeweave.sinks.jsonl import cap_partitions, write_stage
 from tests.helpers import bag
@@ -51,6 +51,16 @@ SUPPORTED = [
 ]
 
 
+def test_pairs_are_counted_in_passing_without_holding_a_task_s_rows(spark):
+    again = [("a.txt", "G2", "G1", 0.25, "Pathway"), ("d.txt", "G1", "G2", 0.5, None), ("e.txt", "G1", "G2", 1.0, "Predicted")]
+    records = spark.createDataFrame([*SUPPORTED, *again], RECORDS)
+    found = group_combined_network(records)
+    assert "Aggregate" not in plan(found)
+    one_group = [("Pathway", "G1", "G3", 2, 3, 1.5, 0.5), ("Pathway", "G2", "G3", 1, 1, 0.5, 0.5)]
+    assert bag(found.collect()) == bag([("Pathway", "G1", "G2", 2, 3, 1.0, 0.5), (None, "G1", "G2", 1, 1, 0.5, 0.5), ("Predicted", "G1", "G2", 1, 1, 1.0, 1.0), *one_group])
+    assert bag(combined_network(records).collect()) == bag([("G1", "G2", 4, 2, 5, 2.5, 1.0), ("G1", "G3", 2, 1, 3, 1.5, 0.5), ("G2", "G3", 1, 1, 1, 0.5, 0.5)])
+
+
 def test_a_record_is_not_repeated_for_every_distinct_count(spark):
     found = gene_degree(spark.createDataFrame([*SUPPORTED, ("d.txt", "G3", "G3", 0.1, None)], RECORDS))
     assert "Expand" not in plan(found)

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrameWriter
 
 from edgeweave import schemas
+from edgeweave.operators.communities import _kept, _move
 from edgeweave.operators.documents import gene_documents_nested
 from edgeweave.operators.evidence import network_backbone
 from edgeweave.operators.graph import combined_network, gene_degree, group_combined_network, network_overlap, pair_support
@@ -73,6 +74,19 @@ def test_the_backbone_deals_its_records_out_once(spark):
     assert len(re.findall(r"[-+] Exchange .*REPARTITION_BY_COL", shown)) == 1
 
 
+def test_links_stay_in_place_while_genes_change_communities(spark):
+    pairs = [("G1", "G2", 1.0), ("G2", "G3", 2.0), ("G4", "G4", 1.0)]
+    links = _kept(spark.createDataFrame([*pairs, *[(b, a, w) for a, b, w in pairs[:2]]], "a string, b string, weight double"))
+    labels = spark.createDataFrame([("G1", "G1", 1.0), ("G2", "G2", 3.0), ("G3", "G3", 2.0), ("G4", "G4", 1.0)], "node string, label string, strength double")
+    with fixed_layout(spark):
+        moves = [_move(links, labels, 7.0, turn, 4) for turn in (0, 1)]
+        assert not re.search(r"hashpartitioning\((b#|a#\d+, label#)", plan(moves[0]))
+        # Every gene has its turn in one of the two halves; G4 has no partner to go to.
+        moved = {r.node: r.label for half in moves for r in half.collect() if r.label != r.node}
+    links.unpersist()
+    assert moved == {"G1": "G2", "G2": "G3", "G3": "G2"}
+
+
 def test_documents_move_without_their_provenance(spark):
     networks = [("b.txt", "Pathway", "Net B", "SRC1", "01"), ("a.txt", None, "Net A", None, None), ("c.txt", "Predicted", "Net C", "SRC2", "7")]
     catalog = spark.createDataFrame(networks, "file_name string, network_group_name string, network_name string, source string, pubmed_id string")

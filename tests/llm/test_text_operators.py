@@ -123,6 +123,36 @@ def test_near_duplicates(documents, empty, texts, k, percent):
     assert jaccard.one_of_each(documents, k, percent).count() == len(set(group))
 
 
+def test_sets_that_meet_by_chance_are_not_compared_whole(spark, monkeypatch):
+    # Made up: 1 and 2 share two thirds of their shingles, 3 and 4 nearly all.
+    words = [prose(seed, 1000).split() for seed in (21, 22, 23)]
+    texts = [words[0], words[0][:400] + words[2][:190] + words[0][590:], words[1], [*words[1][:500], "changed", *words[1][501:]]]
+    kept, write = {}, jaccard.stored
+
+    def noted(df, name):
+        kept[name] = write(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(jaccard, "stored", noted)
+    found = by_id(jaccard.near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts, 1)], "doc_id bigint, text string"), 5, 80))
+    assert [found[i].component_id for i in (1, 2, 3, 4)] == [1, 2, 3, 3]
+    assert kept["partner-index"].select("v").distinct().count() == 4
+    assert kept["whole-sets"].count() == 2
+
+
+def test_sketches_never_tell_less_than_two_sets_share():
+    pick = np.random.default_rng(5)
+    pool = pick.integers(0, 1 << 64, 5000, np.uint64)
+    sets = [np.unique(pick.choice(pool[: 2 * n], n, replace=False)) for n in (1, 2, 40, 63, 64, 65, 200, 1000, 1100, 2500)]
+    sets.append(sets[-1][:-20])
+    n, rows = np.array([len(s) for s in sets]), np.array([0, 3, 7, 9])
+    shared = np.array([[len(np.intersect1d(sets[i], s)) for s in sets] for i in rows])
+    most = jaccard._most_shared(n, [jaccard._sketch(s) for s in sets], rows)
+    others = rows[:, None] != np.arange(len(sets))
+    assert (jaccard._shared(n, [s.tobytes() for s in sets], rows) == shared)[others].all()
+    assert (most >= shared).all() and most[3, 10] == 2480 and most[2, 8] < 900
+
+
 def test_repeats(documents, empty, texts):
     found, first = by_id(repeats.remove_repeats(documents)), {}
     for i, text in enumerate(texts):
